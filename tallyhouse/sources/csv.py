@@ -33,6 +33,8 @@ def csv_options(multi_line: bool = True) -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "nullValue": _NEVER,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "mode": "FAILFAST",
         "enforceSchema": "true",
     }
