@@ -8,6 +8,11 @@ the tags can never change on recomputation. The only table that reaches the driv
 one row per sorted partition; from it each partition's starting offset becomes a literal
 array, and a row's global position is its partition's offset plus its local position.
 
+A table whose optimizer size estimate is at most ``SMALL_INPUT_BYTES`` (or the session's ``tallyhouse.singleTaskBytes``; the estimate of a
+plan over file scans does not fall below its input's stored size) is numbered by an
+ordinary window in one task instead; that skips the sort, checkpoint and offsets jobs,
+and beyond the threshold the distributed path is always taken.
+
 Ranks with ties are computed over distinct measure values: count rows per value
 (aggregated map-side, so a value held by a third of the rows costs nothing extra), take the
 weighted running count over the sorted values, and join the rank back by value.
@@ -30,6 +35,26 @@ _LOCAL_MASK = (1 << _PART_BITS) - 1
 # join shuffles (and adaptive execution may still split a skewed value).
 RANK_BROADCAST_ROWS = 2_000_000
 
+# Inputs estimated at or below this many bytes are numbered in a single task; the session
+# setting ``tallyhouse.singleTaskBytes`` overrides it (0 always takes the distributed path).
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
+SINGLE_TASK_SETTING = "tallyhouse.singleTaskBytes"
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``, or None when it is unavailable."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def _is_small(df: DataFrame) -> bool:
+    limit = int(df.sparkSession.conf.get(SINGLE_TASK_SETTING, str(SMALL_INPUT_BYTES)))
+    size = estimated_bytes(df)
+    return size is not None and size <= limit
+
 
 def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -66,6 +91,9 @@ def _partition_offsets(tagged: DataFrame, weight: Column) -> tuple[Column, int,
 
 def add_positions(df: DataFrame, order: Sequence[Column], out: str, base: int = 0) -> DataFrame:
     """Add ``out`` = base + 0-based place of the row in ``order`` (ties in arbitrary order)."""
+    if _is_small(df):
+        place = F.row_number().over(Window.orderBy(*order)) - 1 + F.lit(base)
+        return df.withColumn(out, place.cast("long"))
     tagged = _sorted_and_tagged(df, order)
     offset, _, _ = _partition_offsets(tagged, F.lit(1))
     local = F.col(_SEQ).bitwiseAND(F.lit(_LOCAL_MASK))
@@ -85,6 +113,10 @@ def add_weighted_offsets(
     Returns the frame and its number of rows. The running sum inside each sorted partition is
     a window over that partition alone, so no task holds more than one balanced range.
     """
+    if _is_small(df):
+        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        out_df = df.withColumn(out, F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"))
+        return out_df, 0
     tagged = _sorted_and_tagged(df, order)
     offset, _, rows = _partition_offsets(tagged, F.col(weight))
     part = F.shiftright(F.col(_SEQ), _PART_BITS)

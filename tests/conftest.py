@@ -43,6 +43,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def distributed(spark):
+    """Force the distributed numbering and ranking path, whatever the input size."""
+    spark.conf.set("tallyhouse.singleTaskBytes", "0")
+    yield
+    spark.conf.unset("tallyhouse.singleTaskBytes")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return data_dir("sf0.01")

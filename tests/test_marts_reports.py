@@ -48,6 +48,19 @@ def test_matches_oracle(spark, folder_name, job, sql):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
+DISTRIBUTED = [c for c in CASES if c[0].__name__ in {
+    "mart_products_job", "mart_customers_job", "mart_stores_job", "mart_suppliers_job",
+    "mart_product_quality_job", "time_series_readback_job", "mart_page_job", "mart_lookup_job",
+}]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
+def test_distributed_path_matches_oracle(spark, distributed, folder_name, job, sql):
+    folder = data_dir(folder_name)
+    assert_matches_sql(job(spark, folder), folder, sql)
+
+
 def test_approx_customers_by_country(spark):
     import duckdb
 
@@ -65,18 +78,21 @@ def test_approx_customers_by_country(spark):
             assert abs(got[k] - v) <= 0.05 * v
 
 
-def test_rank_ties_gaps_and_nulls(spark):
+@pytest.mark.parametrize("path", ["single_task", "distributed"])
+def test_rank_ties_gaps_and_nulls(spark, path, request):
+    if path == "distributed":
+        request.getfixturevalue("distributed")
     df = spark.createDataFrame([(1, 9), (2, 9), (3, 4), (4, None), (5, 1)], "id int, v int")
     out = dict(rows_of_spark(rank_by(df, "v", "r").select("id", "r")))
     assert out == {1: 1, 2: 1, 3: 3, 5: 4, 4: 5}
 
 
-def test_rating_rank_puts_null_after_lowest(spark):
+def test_rating_rank_puts_null_after_lowest(spark, distributed):
     df = spark.createDataFrame([(1, Decimal("5.0")), (2, None), (3, Decimal("1.0"))], "id int, v decimal(3,1)")
     assert dict(rows_of_spark(rank_by(df, "v", "r").select("id", "r"))) == {1: 1, 2: 3, 3: 2}
 
 
-def test_rank_matches_plain_rank_on_many_partitions(spark):
+def test_rank_matches_plain_rank_on_many_partitions(spark, distributed):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -88,7 +104,10 @@ def test_rank_matches_plain_rank_on_many_partitions(spark):
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
 
 
-def test_number_rows_dense_and_unique(spark):
+@pytest.mark.parametrize("path", ["single_task", "distributed"])
+def test_number_rows_dense_and_unique(spark, path, request):
+    if path == "distributed":
+        request.getfixturevalue("distributed")
     from pyspark.sql import functions as F
 
     df = spark.range(0, 5000, numPartitions=5).select((F.col("id") * 31 % 5000).alias("k"))

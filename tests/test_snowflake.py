@@ -84,3 +84,12 @@ def test_weight_rounds_half_up(spark):
     supplier = spark.createDataFrame([], "supplier_id int, name string")
     row = sn.snow_dim_product(raw, empty, brand, supplier).collect()[0]
     assert str(row["weight"]) == "1.13"
+
+
+DISTRIBUTED = [CASES[0], CASES[1], CASES[6], CASES[11], CASES[12]]
+
+
+@pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
+def test_distributed_path_matches_oracle(spark, distributed, job, sql):
+    folder = data_dir("sf0.01")
+    assert_matches_sql(job(spark, folder), folder, sql)
