@@ -3,9 +3,12 @@
 from tallyhouse.operators.ordinal import (
     add_positions,
     add_weighted_offsets,
+    materialize,
     number_rows,
     rank_by,
 )
 from tallyhouse.operators.survivor import one_row_per_key
 
-__all__ = ["add_positions", "add_weighted_offsets", "number_rows", "one_row_per_key", "rank_by"]
+__all__ = [
+    "add_positions", "add_weighted_offsets", "materialize", "number_rows", "one_row_per_key", "rank_by",
+]

@@ -56,6 +56,19 @@ def _is_small(df: DataFrame) -> bool:
     return size is not None and size <= limit
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder, unless its estimate is small.
+
+    Used where one intermediate (such as a per-entity aggregate of the fact) feeds several
+    consumers: they then read the stored rows instead of each re-reading the fact. Small
+    inputs are cheaper to recompute than to store.
+    """
+    if _is_small(df):
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return (

@@ -8,7 +8,9 @@ The fact is aggregated by the dimension key before the join: the fact is the lar
 the aggregate is at most entity-sized, and map-side partial aggregation absorbs a key that
 holds a large share of the sales. Per-group totals (category revenue, buying customers per
 country) are a grouped aggregate joined back by value, never a window over a whole group,
-and ranks come from ``rank_by``, never from a single-partition window.
+and ranks come from ``rank_by``, never from a single-partition window. The per-entity
+aggregate that feeds the rows, the group totals and the rank is materialized once, so each
+mart reads the fact once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import rank_by
+from tallyhouse.operators import materialize, rank_by
 from tallyhouse.tables import Star, read_star
 
 
@@ -42,7 +44,7 @@ def product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def mart_products(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per product: units, revenue, its category's revenue and a rank by units."""
-    base = product_sales(fact, product)
+    base = materialize(product_sales(fact, product))
     with_category = _join_group_total(base, "category", F.sum("revenue"), "category_revenue")
     ranked = rank_by(with_category, "units", "sales_rank")
     return ranked.select(
@@ -60,7 +62,7 @@ def mart_products(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def mart_product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per sold product: rating, reviews, units and revenue, ranked by rating."""
-    ranked = rank_by(product_sales(fact, product), "rating", "quality_rank")
+    ranked = rank_by(materialize(product_sales(fact, product)), "rating", "quality_rank")
     return ranked.select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.col("name").alias("product_name"),
@@ -83,9 +85,9 @@ def _order_totals(fact: DataFrame, key: list[str]) -> DataFrame:
 
 def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Per buying customer: spend, orders, average order, buyers in the country, spend rank."""
-    per_customer = _order_totals(fact, ["customer_id"]).join(
+    per_customer = materialize(_order_totals(fact, ["customer_id"]).join(
         customer.select("customer_id", "first_name", "last_name", "country"), "customer_id", "inner"
-    )
+    ))
     with_country = _join_group_total(per_customer, "country", F.count(F.lit(1)), "in_country")
     ranked = rank_by(with_country, "revenue", "customer_rank")
     return ranked.select(
@@ -130,7 +132,7 @@ def store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
 
 def mart_stores(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Per store with sales: location, revenue, orders, average order and revenue rank."""
-    ranked = rank_by(store_sales(fact, store), "revenue", "store_rank")
+    ranked = rank_by(materialize(store_sales(fact, store)), "revenue", "store_rank")
     return ranked.select(
         F.col("store_id").cast("bigint").alias("store_id"),
         "store_name", "store_city", "store_country",
@@ -164,7 +166,7 @@ def supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
 
 def mart_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
     """Per supplier: revenue, orders, sale-weighted average product price and revenue rank."""
-    ranked = rank_by(supplier_sales(fact, supplier, product), "revenue", "supplier_rank")
+    ranked = rank_by(materialize(supplier_sales(fact, supplier, product)), "revenue", "supplier_rank")
     return ranked.select(
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
         "supplier_name", "supplier_country",

@@ -350,12 +350,20 @@ SNOWFLAKE_REFERENCES = [
 ]
 
 
-def snowflake_constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of every declared key, NOT NULL, unique name and reference of the model."""
+def snowflake_constraint_report(
+    tables: dict[str, DataFrame], only: Sequence[str] | None = None
+) -> DataFrame:
+    """Violations of every declared key, NOT NULL, unique name and reference of the model.
+
+    ``only`` limits the report to those tables and the references among them.
+    """
     from tallyhouse.plans import checks
 
+    names = set(only or SNOWFLAKE_TABLES)
     parts = []
     for name, (pk, required, natural) in SNOWFLAKE_CONSTRAINTS.items():
+        if name not in names:
+            continue
         df = tables[name]
         parts.append(checks.primary_key_violations(df, [pk]).select(
             F.lit(name).alias("table_name"), F.lit(f"primary_key({pk})").alias("rule"), "violations"))
@@ -368,27 +376,21 @@ def snowflake_constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"), F.lit(f"unique({','.join(natural)})").alias("rule"),
                 "violations"))
     for child, col, parent, key in SNOWFLAKE_REFERENCES:
+        if child not in names or parent not in names:
+            continue
         parts.append(checks.foreign_key_violations(tables[child], col, tables[parent], key).select(
             F.lit(child).alias("table_name"), F.lit(f"references({col}->{parent})").alias("rule"),
             "violations"))
     return checks._union(parts)
 
 
-def build_snowflake(
-    spark: SparkSession, csv_paths: str | Sequence[str], out_dir: str, strict: bool = True
-) -> DataFrame:
-    """Load export CSV files into text staging and write the 13 snowflake tables.
+def write_snowflake(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the 13 snowflake tables from text staging under ``out_dir``, parents first.
 
-    Text staging is landed once as Parquet so that every table reads only its own columns.
-    Each table is written before its children read it; a rerun replaces every table. With
-    ``strict`` the build fails when any declared constraint is violated.
+    Each table is written before its children read it; a rerun replaces every table.
+    Returns the stored tables by name.
     """
-    from tallyhouse.plans import checks
-    from tallyhouse.sources.csv import read_text_staging
-
     root = out_dir.rstrip("/")
-    read_text_staging(spark, csv_paths).write.mode("overwrite").parquet(f"{root}/staging_text")
-    raw = spark.read.parquet(f"{root}/staging_text")
 
     def put(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{root}/{name}")
@@ -410,10 +412,27 @@ def build_snowflake(
         raw, t["dim_product_category"], t["dim_brand"], t["dim_supplier"]))
     t["dim_store"] = put("dim_store", snow_dim_store(raw, t["dim_city"], t["dim_country"]))
     t["fact_sales"] = put("fact_sales", snow_fact_sales(raw, t["dim_date"], t["dim_store"]))
-    if strict:
-        checks.enforce(snowflake_constraint_report(t), "snowflake constraints")
+    return t
+
+
+def build_snowflake(
+    spark: SparkSession, csv_paths: str | Sequence[str], out_dir: str, strict: bool = True
+) -> DataFrame:
+    """Load export CSV files into text staging and write the 13 snowflake tables.
+
+    Text staging is landed once as Parquet so that every table reads only its own columns.
+    With ``strict`` the build fails when any declared constraint is violated. Returns one
+    row per table with its stored row count.
+    """
+    from tallyhouse.plans import checks
     from tallyhouse.plans.star import table_counts
+    from tallyhouse.sources.csv import read_text_staging
 
+    root = out_dir.rstrip("/")
+    read_text_staging(spark, csv_paths).write.mode("overwrite").parquet(f"{root}/staging_text")
+    tables = write_snowflake(spark, spark.read.parquet(f"{root}/staging_text"), root)
+    if strict:
+        checks.enforce(snowflake_constraint_report(tables), "snowflake constraints")
     return table_counts(spark, root, SNOWFLAKE_TABLES, "table_name", "row_count")
 
 
@@ -483,6 +502,14 @@ def snow_dim_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return snow_dim_store(raw, snow_dim_city(raw, country), country)
 
 
+def snowflake_constraints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Constraint violations of the snowflake built from the folder's text staging."""
+    from tallyhouse.session import fresh_folder
+
+    tables = write_snowflake(spark, _raw(spark, folder), fresh_folder(spark, "snowflake"))
+    return snowflake_constraint_report(tables)
+
+
 def snow_fact_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     country = snow_dim_country(raw)

@@ -93,3 +93,20 @@ DISTRIBUTED = [CASES[0], CASES[1], CASES[6], CASES[11], CASES[12]]
 def test_distributed_path_matches_oracle(spark, distributed, job, sql):
     folder = data_dir("sf0.01")
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_constraints_hold_on_built_snowflake(spark):
+    report = sn.snowflake_constraints_job(spark, data_dir("sf0.01"))
+    rows = report.collect()
+    assert len(rows) > 40 and all(r["violations"] == 0 for r in rows)
+
+
+def test_constraint_report_finds_dangling_reference(spark):
+    tables = {}
+    tables["dim_country"] = spark.createDataFrame([(1, "A")], "country_id int, country_name string")
+    tables["dim_city"] = spark.createDataFrame([(1, "C", None, 2), (1, "D", None, 1)],
+                                               "city_id int, city_name string, state string, country_id int")
+    rules = {(r["table_name"], r["rule"]): r["violations"]
+             for r in sn.snowflake_constraint_report(tables, ["dim_country", "dim_city"]).collect()}
+    assert rules[("dim_city", "primary_key(city_id)")] == 2
+    assert rules[("dim_city", "references(country_id->dim_country)")] == 1
