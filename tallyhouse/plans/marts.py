@@ -22,7 +22,8 @@ from tallyhouse.operators import materialize, rank_by
 from tallyhouse.tables import Star, read_star
 
 
-def _average(total: str, priced: str) -> F.Column:
+def average(total: str, priced: str) -> F.Column:
+    """Sum over the count of non-NULL values, as a double; NULL when nothing was priced."""
     return F.try_divide(F.col(total).cast("double"), F.col(priced))
 
 
@@ -75,7 +76,8 @@ def mart_product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-def _order_totals(fact: DataFrame, key: list[str]) -> DataFrame:
+def order_totals(fact: DataFrame, key: list[str]) -> DataFrame:
+    """Per key: decimal revenue, orders (fact rows) and priced orders (non-NULL prices)."""
     return fact.groupBy(*key).agg(
         F.sum("total_price").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
@@ -85,7 +87,7 @@ def _order_totals(fact: DataFrame, key: list[str]) -> DataFrame:
 
 def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Per buying customer: spend, orders, average order, buyers in the country, spend rank."""
-    per_customer = materialize(_order_totals(fact, ["customer_id"]).join(
+    per_customer = materialize(order_totals(fact, ["customer_id"]).join(
         customer.select("customer_id", "first_name", "last_name", "country"), "customer_id", "inner"
     ))
     with_country = _join_group_total(per_customer, "country", F.count(F.lit(1)), "in_country")
@@ -95,7 +97,7 @@ def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
         "first_name", "last_name", "country",
         F.col("revenue").cast("double").alias("total_spent"),
         F.col("orders").alias("order_count"),
-        _average("revenue", "priced").alias("avg_order_value"),
+        average("revenue", "priced").alias("avg_order_value"),
         F.col("in_country").alias("customers_in_country"),
         "customer_rank",
     )
@@ -103,7 +105,7 @@ def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 def monthly_totals(fact: DataFrame, date: DataFrame) -> DataFrame:
     """Per (year, month) with sales: decimal revenue, orders and priced orders."""
-    per_day = _order_totals(fact, ["date_id"])
+    per_day = order_totals(fact, ["date_id"])
     dated = per_day.join(date.select("date_id", "year", "month"), "date_id", "inner")
     return dated.groupBy("year", "month").agg(
         F.sum("revenue").alias("revenue"),
@@ -119,13 +121,13 @@ def mart_time(fact: DataFrame, date: DataFrame) -> DataFrame:
         F.col("month").cast("int").alias("month"),
         F.col("revenue").cast("double").alias("total_revenue"),
         F.col("orders").cast("bigint").alias("total_orders"),
-        _average("revenue", "priced").alias("avg_order_value"),
+        average("revenue", "priced").alias("avg_order_value"),
     ).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
 
 
 def store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Per store with sales: decimal revenue and orders, with the store's location."""
-    return _order_totals(fact, ["store_id"]).join(
+    return order_totals(fact, ["store_id"]).join(
         store.select("store_id", "store_name", "store_city", "store_country"), "store_id", "inner"
     )
 
@@ -138,7 +140,7 @@ def mart_stores(fact: DataFrame, store: DataFrame) -> DataFrame:
         "store_name", "store_city", "store_country",
         F.col("revenue").cast("double").alias("total_revenue"),
         F.col("orders").alias("total_orders"),
-        _average("revenue", "priced").alias("avg_order_value"),
+        average("revenue", "priced").alias("avg_order_value"),
         "store_rank",
     )
 
@@ -171,7 +173,7 @@ def mart_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
         "supplier_name", "supplier_country",
         F.col("revenue").cast("double").alias("total_revenue"),
-        _average("price_total", "price_rows").alias("avg_product_price"),
+        average("price_total", "price_rows").alias("avg_product_price"),
         F.col("orders").cast("bigint").alias("total_orders"),
         "supplier_rank",
     )

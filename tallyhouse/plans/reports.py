@@ -69,12 +69,12 @@ def customers_by_country(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 def customer_avg_order(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Average order value and order count of every buying customer."""
-    per_customer = marts._order_totals(fact, ["customer_id"]).join(
+    per_customer = marts.order_totals(fact, ["customer_id"]).join(
         customer.select("customer_id"), "customer_id", "inner"
     )
     return per_customer.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
-        marts._average("revenue", "priced").alias("avg_order_value"),
+        marts.average("revenue", "priced").alias("avg_order_value"),
         F.col("orders").alias("order_count"),
     )
 
@@ -94,7 +94,7 @@ def sales_trends(fact: DataFrame, date: DataFrame) -> DataFrame:
         F.col("month").cast("int").alias("month"),
         F.col("revenue").cast("double").alias("total_revenue"),
         F.col("orders").cast("bigint").alias("total_orders"),
-        marts._average("revenue", "priced").alias("avg_order_value"),
+        marts.average("revenue", "priced").alias("avg_order_value"),
     )
 
 
@@ -132,7 +132,7 @@ def monthly_avg_order(fact: DataFrame, date: DataFrame) -> DataFrame:
     return marts.monthly_totals(fact, date).select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        marts._average("revenue", "priced").alias("avg_order_value"),
+        marts.average("revenue", "priced").alias("avg_order_value"),
     )
 
 
@@ -168,7 +168,7 @@ def store_avg_order(fact: DataFrame, store: DataFrame) -> DataFrame:
     return marts.store_sales(fact, store).select(
         F.col("store_id").cast("bigint").alias("store_id"),
         "store_name",
-        marts._average("revenue", "priced").alias("avg_order_value"),
+        marts.average("revenue", "priced").alias("avg_order_value"),
     )
 
 
@@ -187,7 +187,7 @@ def supplier_avg_price(fact: DataFrame, supplier: DataFrame, product: DataFrame)
     return marts.supplier_sales(fact, supplier, product).select(
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
         "supplier_name",
-        marts._average("price_total", "price_rows").alias("avg_product_price"),
+        marts.average("price_total", "price_rows").alias("avg_product_price"),
     )
 
 

@@ -136,8 +136,12 @@ def index_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def write_index(index: DataFrame, target: Target) -> None:
-    """Delete and rebuild every list present in ``index``; other lists are untouched."""
-    (index.repartition("list_key").sortWithinPartitions("list_key", "position")
+    """Delete and rebuild every list present in ``index``; other lists are untouched.
+
+    Rows are range-partitioned on (list, position), so a long list is written by many
+    tasks, each holding one contiguous run of positions.
+    """
+    (index.repartitionByRange("list_key", "position").sortWithinPartitions("list_key", "position")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("list_key").format(target.format).save(target.path))
 

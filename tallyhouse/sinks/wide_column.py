@@ -2,7 +2,9 @@
 
 The key is checked unique and non-NULL before anything is written, the table is emptied and
 then filled. The file-backed layout mirrors the store's: one folder per partition-key value
-(the year, for the monthly mart) with rows sorted by the clustering column inside it.
+(the year, for the monthly mart) with rows sorted by the clustering column inside it; rows
+are range-partitioned on (partition, clustering) columns, so a large partition-key value
+is written by several tasks.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ def write_wide_column(
     enforce(primary_key_violations(df, list(key)), f"key {list(key)}")
     partition_by = list(partition_by or key)
     if target.is_files:
-        laid = df.repartition(*partition_by).sortWithinPartitions(*partition_by, *cluster_by)
+        laid = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
+            *partition_by, *cluster_by
+        )
         writer = laid.write.mode("overwrite").format(target.format).options(**target.options)
         if list(partition_by) != list(key):
             writer = writer.partitionBy(*partition_by)
