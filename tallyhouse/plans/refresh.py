@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import checks, marts, report_jobs, star
 from tallyhouse.sinks.target import Target
-from tallyhouse.tables import Star
+from tallyhouse.tables import read_built_star
 
 MART_DATASETS = {
     "mart_products": "report_products_sales",
@@ -62,7 +62,9 @@ def refresh_warehouse(
         if step == "star":
             star.build_star(spark, staging, star_root)
         elif step == "checks":
-            tables = _stored_star_tables(spark, star_root)
+            built = read_built_star(spark, star_root)
+            tables = {"fact": built.fact, "customer": built.customer, "product": built.product,
+                      "store": built.store, "supplier": built.supplier, "date": built.date}
             reports = {
                 "primary_keys": checks.check_primary_keys(tables),
                 "foreign_keys": checks.check_foreign_keys(tables),
@@ -72,8 +74,7 @@ def refresh_warehouse(
                 if strict:
                     checks.enforce(spark.read.parquet(f"{root}/checks/{name}"), name)
         elif step == "marts":
-            built = marts.build_marts(_stored_star(spark, star_root))
-            for table, mart in built.items():
+            for table, mart in marts.build_marts(read_built_star(spark, star_root)).items():
                 mart.write.mode("overwrite").parquet(f"{root}/marts/{table}")
         else:
             stored = {t: spark.read.parquet(f"{root}/marts/{t}") for t in report_jobs.MART_KEYS}
@@ -92,20 +93,6 @@ def refresh_warehouse(
     return _dataset_counts(spark, root)
 
 
-def _stored_star(spark: SparkSession, star_root: str) -> Star:
-    t = _stored_star_tables(spark, star_root)
-    return Star(fact=t["fact"], customer=t["customer"], product=t["product"], store=t["store"],
-                supplier=t["supplier"], date=t["date"])
-
-
-def _stored_star_tables(spark: SparkSession, star_root: str) -> dict[str, DataFrame]:
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{star_root}/{name}")
-
-    return {"fact": read("fact_sales"), "customer": read("dim_customer"), "product": read("dim_product"),
-            "store": read("dim_store"), "supplier": read("dim_supplier"), "date": read("dim_date")}
-
-
 def _dataset_counts(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name in star.STAR_TABLES:

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import materialize
 from tallyhouse.plans import marts
 from tallyhouse.session import fresh_folder
 from tallyhouse.sinks import columnar, documents, graph, key_value, wide_column
@@ -128,7 +129,8 @@ def reports_to_key_value(spark: SparkSession, marts_by_table: Mapping[str, DataF
 # Jobs over a warehouse folder holding the star tables; each writes to a fresh folder.
 
 def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return marts.build_marts(read_star(spark, folder))
+    """The six marts, each materialized once so that every writer reads stored rows."""
+    return {t: materialize(m) for t, m in marts.build_marts(read_star(spark, folder)).items()}
 
 
 def _fresh(spark: SparkSession, label: str) -> Target:
@@ -195,3 +197,54 @@ def sink_kv_index_job(spark: SparkSession, folder: str) -> DataFrame:
     target = _fresh(spark, "lists")
     key_value.write_index(key_value.index_rows(_marts(spark, folder)), target)
     return key_value.read_index(spark, target)
+
+
+# DuckDB statements of the same results over the stored star tables.
+
+_MART_SQL = {
+    "report_products_sales": marts.MART_PRODUCTS_SQL,
+    "report_customers_sales": marts.MART_CUSTOMERS_SQL,
+    "report_time_sales": marts.MART_TIME_SQL,
+    "report_stores_sales": marts.MART_STORES_SQL,
+    "report_suppliers_sales": marts.MART_SUPPLIERS_SQL,
+    "report_product_quality": marts.MART_PRODUCT_QUALITY_SQL,
+}
+
+
+def _count_rows_sql(name_of) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name_of(t)}', count(*)::BIGINT FROM ({sql})" for t, sql in _MART_SQL.items()
+    )
+
+
+SINK_COLUMNAR_SQL = f"""
+SELECT product_id, coalesce(product_name, '') AS product_name, coalesce(category, '') AS category,
+       coalesce(total_quantity_sold, 0) AS total_quantity_sold, coalesce(total_revenue, 0) AS total_revenue,
+       coalesce(avg_rating, 0) AS avg_rating, coalesce(total_reviews, 0) AS total_reviews,
+       coalesce(category_total_revenue, 0) AS category_total_revenue, coalesce(sales_rank, 0) AS sales_rank
+FROM ({marts.MART_PRODUCTS_SQL})"""
+
+SINK_GRAPH_NODES_SQL = f"SELECT 'ReportStoresSales' AS label, * FROM ({marts.MART_STORES_SQL})"
+
+_INDEX_ORDER = {
+    "report_products_sales": ("sales_rank, product_id", "product_id::VARCHAR"),
+    "report_customers_sales": ("customer_rank, customer_id", "customer_id::VARCHAR"),
+    "report_time_sales": ("year NULLS LAST, month NULLS LAST", "year::VARCHAR || '_' || month::VARCHAR"),
+    "report_stores_sales": ("store_rank, store_id", "store_id::VARCHAR"),
+    "report_suppliers_sales": ("supplier_rank, supplier_id", "supplier_id::VARCHAR"),
+    "report_product_quality": ("quality_rank, product_id", "product_id::VARCHAR"),
+}
+
+SINK_KV_INDEX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS list_key, (row_number() OVER (ORDER BY {order}) - 1)::BIGINT AS position, "
+    f"'{t}:' || {ident} AS hash_key FROM ({_MART_SQL[t]})"
+    for t, (order, ident) in _INDEX_ORDER.items()
+)
+
+REPORTS_TO_COLUMNAR_SQL = _count_rows_sql(lambda t: t)
+REPORTS_TO_WIDE_COLUMN_SQL = _count_rows_sql(lambda t: t)
+REPORTS_TO_DOCUMENTS_SQL = _count_rows_sql(lambda t: t)
+REPORTS_TO_GRAPH_SQL = _count_rows_sql(lambda t: NODE_LABELS[t])
+REPORTS_TO_KEY_VALUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}', count(*)::BIGINT, count(*)::BIGINT FROM ({sql})" for t, sql in _MART_SQL.items()
+)

@@ -34,3 +34,12 @@ def read_star(spark: SparkSession, folder: str) -> Star:
         supplier=read_table(spark, folder, "star_supplier"),
         date=read_table(spark, folder, "star_date"),
     )
+
+
+def read_built_star(spark: SparkSession, folder: str) -> Star:
+    """The star as the star build writes it: ``dim_*`` folders and ``fact_sales``."""
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+
+    return Star(fact=read("fact_sales"), customer=read("dim_customer"), product=read("dim_product"),
+                store=read("dim_store"), supplier=read("dim_supplier"), date=read("dim_date"))
