@@ -33,7 +33,7 @@ _LOCAL_MASK = (1 << _PART_BITS) - 1
 
 # A rank table up to this many distinct values is broadcast to the join; beyond it the
 # join shuffles (and adaptive execution may still split a skewed value).
-RANK_BROADCAST_ROWS = 2_000_000
+RANK_BROADCAST_ROWS = 1_000_000
 
 # Inputs estimated at or below this many bytes are numbered in a single task; the session
 # setting ``tallyhouse.singleTaskBytes`` overrides it (0 always takes the distributed path).

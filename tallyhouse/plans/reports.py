@@ -255,16 +255,27 @@ def time_series_readback(fact: DataFrame, date: DataFrame) -> DataFrame:
     )
 
 
-def mart_page(customers_mart: DataFrame, start: int = 0, n: int = 10) -> DataFrame:
-    """Rows start+1 .. start+n of the customer mart in (rank, id) order."""
+def mart_page(
+    mart: DataFrame,
+    start: int = 0,
+    n: int = 10,
+    rank: str = "customer_rank",
+    key: str = "customer_id",
+    columns: tuple[str, ...] = ("customer_id", "total_spent", "customer_rank"),
+) -> DataFrame:
+    """Rows start+1 .. start+n of a ranked mart in (rank, key) order, with their position.
+
+    Positions come from the distributed numbering, so a deep page costs the same as the
+    first one and no task gathers more than one sorted range.
+    """
     positioned = add_positions(
-        customers_mart.select("customer_id", "total_spent", "customer_rank"),
-        [F.col("customer_rank").asc(), F.col("customer_id").asc()],
+        mart.select(*dict.fromkeys([*columns, rank, key])),
+        [F.col(rank).asc_nulls_last(), F.col(key).asc()],
         "position", 1,
     )
     return positioned.where(
         (F.col("position") > start) & (F.col("position") <= start + n)
-    ).select(F.col("position").cast("int").alias("position"), "customer_id", "total_spent", "customer_rank")
+    ).select(F.col("position").cast("int").alias("position"), *columns)
 
 
 def mart_lookup(products_mart: DataFrame, product_id: int = 42) -> DataFrame:

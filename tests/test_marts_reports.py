@@ -126,3 +126,17 @@ def test_supplier_average_price_counts_sale_rows(spark):
     supplier = spark.createDataFrame([(1, "S", "C")], "supplier_id bigint, supplier_name string, supplier_country string")
     row = marts.mart_suppliers(fact, supplier, product).collect()[0]
     assert row["avg_product_price"] == 15.0 and row["total_orders"] == 4 and row["supplier_rank"] == 1
+
+
+def test_mart_page_over_another_mart_and_deep_page(spark, distributed):
+    from conftest import duck_for
+
+    folder = data_dir("sf0.01")
+    products = marts.mart_products_job(spark, folder)
+    page = reports.mart_page(products, start=20, n=7, rank="sales_rank", key="product_id",
+                             columns=("product_id", "sales_rank"))
+    expected = duck_for(folder).sql(
+        f"SELECT * FROM (SELECT (row_number() OVER (ORDER BY sales_rank, product_id))::INTEGER AS position, "
+        f"product_id, sales_rank FROM ({marts.MART_PRODUCTS_SQL})) WHERE position > 20 AND position <= 27"
+    ).fetchall()
+    assert sorted(rows_of_spark(page)) == sorted(expected)
