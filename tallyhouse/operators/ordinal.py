@@ -8,10 +8,10 @@ the tags can never change on recomputation. The only table that reaches the driv
 one row per sorted partition; from it each partition's starting offset becomes a literal
 array, and a row's global position is its partition's offset plus its local position.
 
-A table whose optimizer size estimate is at most ``SMALL_INPUT_BYTES`` (or the session's ``tallyhouse.singleTaskBytes``; the estimate of a
-plan over file scans does not fall below its input's stored size) is numbered by an
-ordinary window in one task instead; that skips the sort, checkpoint and offsets jobs,
-and beyond the threshold the distributed path is always taken.
+A table whose plan reads at most ``SMALL_INPUT_BYTES`` of stored input (or the session's
+``tallyhouse.singleTaskBytes``) is numbered by an ordinary window in one task instead; that
+skips the sort, checkpoint and offsets jobs, and beyond the threshold, or when the input
+size is unknown, the distributed path is always taken.
 
 Ranks with ties are computed over distinct measure values: count rows per value
 (aggregated map-side, so a value held by a third of the rows costs nothing extra), take the
@@ -41,23 +41,31 @@ SMALL_INPUT_BYTES = 8 * 1024 * 1024
 SINGLE_TASK_SETTING = "tallyhouse.singleTaskBytes"
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df``, or None when it is unavailable."""
+def input_bytes(df: DataFrame) -> int | None:
+    """Bytes of stored input the plan of ``df`` reads: the sum over its leaf relations.
+
+    The warehouse's plans only filter, aggregate and join on keys, so their results are no
+    larger than what they read. A leaf without statistics (an unknown source) makes the
+    answer unknown (None).
+    """
     try:
-        stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        total = 0
+        for i in range(leaves.size()):
+            total += int(str(leaves.apply(i).stats().sizeInBytes()))
+        return total
     except Exception:
         return None
 
 
 def _is_small(df: DataFrame) -> bool:
     limit = int(df.sparkSession.conf.get(SINGLE_TASK_SETTING, str(SMALL_INPUT_BYTES)))
-    size = estimated_bytes(df)
+    size = input_bytes(df)
     return size is not None and size <= limit
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared folder, unless its estimate is small.
+    """``df`` checkpointed to the shared folder, unless the input it reads is small.
 
     Used where one intermediate (such as a per-entity aggregate of the fact) feeds several
     consumers: they then read the stored rows instead of each re-reading the fact. Small

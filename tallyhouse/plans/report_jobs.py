@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import materialize
 from tallyhouse.plans import marts
+from tallyhouse.plans.star import stored_counts
 from tallyhouse.session import fresh_folder
 from tallyhouse.sinks import columnar, documents, graph, key_value, wide_column
 from tallyhouse.sinks.target import Target
@@ -81,17 +82,15 @@ def read_wide_column(spark: SparkSession, target: Target, table: str, columns: l
 def reports_to_columnar(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
     """Recreate the six columnar tables; one row per table with its stored row count."""
     write_columnar_reports(marts_by_table, target)
-    return _counts(spark, [
-        (t, spark.read.format(target.format).load(target.child(t).path).count()) for t in marts_by_table
-    ], "table_name", "row_count")
+    paths = {t: target.child(t).path for t in marts_by_table}
+    return stored_counts(spark, paths, "table_name", "row_count", target.format)
 
 
 def reports_to_wide_column(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
     """Empty and refill the six keyed tables; one row per table with its row count."""
     write_wide_column_reports(marts_by_table, target)
-    return _counts(spark, [
-        (t, spark.read.format(target.format).load(target.child(t).path).count()) for t in marts_by_table
-    ], "table_name", "row_count")
+    paths = {t: target.child(t).path for t in marts_by_table}
+    return stored_counts(spark, paths, "table_name", "row_count", target.format)
 
 
 def reports_to_graph(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
@@ -106,9 +105,8 @@ def reports_to_graph(spark: SparkSession, marts_by_table: Mapping[str, DataFrame
 def reports_to_documents(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
     """Replace the six collections; one row per collection with its document count."""
     write_document_reports(marts_by_table, target)
-    return _counts(spark, [
-        (t, spark.read.text(target.child(t).path).count()) for t in marts_by_table
-    ], "collection", "document_count")
+    paths = {t: target.child(t).path for t in marts_by_table}
+    return stored_counts(spark, paths, "collection", "document_count", "text")
 
 
 def reports_to_key_value(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:

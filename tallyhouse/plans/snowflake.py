@@ -384,16 +384,21 @@ def snowflake_constraint_report(
     return checks._union(parts)
 
 
-def write_snowflake(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+def write_snowflake(
+    spark: SparkSession, raw: DataFrame, out_dir: str, counts: dict[str, int] | None = None
+) -> dict[str, DataFrame]:
     """Write the 13 snowflake tables from text staging under ``out_dir``, parents first.
 
     Each table is written before its children read it; a rerun replaces every table.
-    Returns the stored tables by name.
+    Returns the stored tables by name; ``counts``, when given, receives the rows written.
     """
+    from tallyhouse.tables import write_counted
+
     root = out_dir.rstrip("/")
+    written = counts if counts is not None else {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        written[name] = write_counted(df, f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
     t: dict[str, DataFrame] = {}
@@ -425,15 +430,17 @@ def build_snowflake(
     row per table with its stored row count.
     """
     from tallyhouse.plans import checks
-    from tallyhouse.plans.star import table_counts
     from tallyhouse.sources.csv import read_text_staging
 
     root = out_dir.rstrip("/")
     read_text_staging(spark, csv_paths).write.mode("overwrite").parquet(f"{root}/staging_text")
-    tables = write_snowflake(spark, spark.read.parquet(f"{root}/staging_text"), root)
+    counts: dict[str, int] = {}
+    tables = write_snowflake(spark, spark.read.parquet(f"{root}/staging_text"), root, counts)
     if strict:
         checks.enforce(snowflake_constraint_report(tables), "snowflake constraints")
-    return table_counts(spark, root, SNOWFLAKE_TABLES, "table_name", "row_count")
+    return spark.createDataFrame(
+        [(n, counts[n]) for n in SNOWFLAKE_TABLES], "table_name string, row_count bigint"
+    )
 
 
 # Jobs over a warehouse folder holding ``pet_sale_csv`` as text staging.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +44,14 @@ def read_built_star(spark: SparkSession, folder: str) -> Star:
 
     return Star(fact=read("fact_sales"), customer=read("dim_customer"), product=read("dim_product"),
                 store=read("dim_store"), supplier=read("dim_supplier"), date=read("dim_date"))
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as Parquet at ``path`` and return the rows written.
+
+    The count is an observed metric of the write job itself, so no second pass over the
+    data or the stored files is needed.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(seen.get["rows"])
