@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import checks, marts, report_jobs, star
 from tallyhouse.sinks.target import Target
-from tallyhouse.tables import read_built_star
+from tallyhouse.tables import read_built_star, write_counted
 
 MART_DATASETS = {
     "mart_products": "report_products_sales",
@@ -35,8 +35,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def _mark_done(spark: SparkSession, root: str, step: str) -> None:
-    spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(f"{root}/_done/{step}")
+def _mark_done(spark: SparkSession, root: str, step: str, counts: dict[str, int]) -> None:
+    """Commit a step's marker, holding the rows each of its datasets received."""
+    rows = [(name, n) for name, n in counts.items()]
+    spark.createDataFrame(rows, "dataset string, row_count bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/_done/{step}")
 
 
 def _step_done(spark: SparkSession, root: str, step: str) -> bool:
@@ -55,12 +59,13 @@ def refresh_warehouse(
     root = out_dir.rstrip("/")
     star_root = f"{root}/star"
     for step in STEPS:
+        counts: dict[str, int] = {}
         if _step_done(spark, root, step):
             if step == until:
                 break
             continue
         if step == "star":
-            star.build_star(spark, staging, star_root)
+            counts = {r["table_name"]: r["row_count"] for r in star.build_star(spark, staging, star_root).collect()}
         elif step == "checks":
             built = read_built_star(spark, star_root)
             tables = {"fact": built.fact, "customer": built.customer, "product": built.product,
@@ -74,8 +79,9 @@ def refresh_warehouse(
                 if strict:
                     checks.enforce(spark.read.parquet(f"{root}/checks/{name}"), name)
         elif step == "marts":
+            names = {table: name for name, table in MART_DATASETS.items()}
             for table, mart in marts.build_marts(read_built_star(spark, star_root)).items():
-                mart.write.mode("overwrite").parquet(f"{root}/marts/{table}")
+                counts[names[table]] = write_counted(mart, f"{root}/marts/{table}")
         else:
             stored = {t: spark.read.parquet(f"{root}/marts/{t}") for t in report_jobs.MART_KEYS}
             target = Target(f"{root}/sinks/{step}")
@@ -87,23 +93,18 @@ def refresh_warehouse(
                 "key_value": report_jobs.write_key_value_reports,
             }[step]
             writer(stored, target)
-        _mark_done(spark, root, step)
+        _mark_done(spark, root, step, counts)
         if step == until:
             break
     return _dataset_counts(spark, root)
 
 
 def _dataset_counts(spark: SparkSession, root: str) -> DataFrame:
-    rows = []
-    for name in star.STAR_TABLES:
-        path = f"{root}/star/{name}"
-        if committed(spark, path):
-            rows.append((name, spark.read.parquet(path).count()))
-    for name, table in MART_DATASETS.items():
-        path = f"{root}/marts/{table}"
-        if committed(spark, path):
-            rows.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(rows, "dataset string, row_count bigint")
+    """Rows of every produced dataset, as recorded by the committed star and mart steps."""
+    done = [f"{root}/_done/{step}" for step in ("star", "marts") if committed(spark, f"{root}/_done/{step}")]
+    if not done:
+        return spark.createDataFrame([], "dataset string, row_count bigint")
+    return spark.read.parquet(*done).select("dataset", "row_count")
 
 
 def warehouse_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
