@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the data folders and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, the data folders and DuckDB statements of the expected results."""
 
 from __future__ import annotations
 

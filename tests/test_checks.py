@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, folder_name, job, sql):
+def test_matches_duckdb(spark, folder_name, job, sql):
     folder = data_dir(folder_name)
     assert_matches_sql(job(spark, folder), folder, sql)
 

@@ -29,12 +29,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_oracle(spark, folder_name, job, sql):
+def test_matches_duckdb(spark, folder_name, job, sql):
     folder = data_dir(folder_name)
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
 def _raw(spark, rows):
+    """Text staging from made-up export records (only the given fields are set)."""
     names = text_staging_schema().fieldNames()
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], text_staging_schema())
 
@@ -90,7 +91,7 @@ DISTRIBUTED = [CASES[0], CASES[1], CASES[6], CASES[11], CASES[12]]
 
 
 @pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
-def test_distributed_path_matches_oracle(spark, distributed, job, sql):
+def test_distributed_path_matches_duckdb(spark, distributed, job, sql):
     folder = data_dir("sf0.01")
     assert_matches_sql(job(spark, folder), folder, sql)
 
