@@ -103,11 +103,11 @@ def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals(fact: DataFrame, date: DataFrame) -> DataFrame:
-    """Per (year, month) with sales: decimal revenue, orders and priced orders."""
+def monthly_totals(fact: DataFrame, date: DataFrame, period: tuple[str, str] = ("year", "month")) -> DataFrame:
+    """Per calendar period with sales (year and month by default): revenue, orders, priced orders."""
     per_day = order_totals(fact, ["date_id"])
-    dated = per_day.join(date.select("date_id", "year", "month"), "date_id", "inner")
-    return dated.groupBy("year", "month").agg(
+    dated = per_day.join(date.select("date_id", *period), "date_id", "inner")
+    return dated.groupBy(*period).agg(
         F.sum("revenue").alias("revenue"),
         F.sum("orders").alias("orders"),
         F.sum("priced").alias("priced"),

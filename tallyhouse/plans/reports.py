@@ -98,6 +98,25 @@ def sales_trends(fact: DataFrame, date: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_trends(fact: DataFrame, date: DataFrame) -> DataFrame:
+    """Quarterly rows (level 0), yearly rows (level 1) and a grand total (level 2)."""
+    quarterly = marts.monthly_totals(fact, date, ("year", "quarter"))
+    rolled = quarterly.rollup("year", "quarter").agg(
+        F.grouping_id().alias("__gid"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("priced").alias("priced"),
+    )
+    return rolled.select(
+        _level_of(F.col("__gid")).alias("level"),
+        F.col("year").cast("int").alias("year"),
+        F.col("quarter").cast("int").alias("quarter"),
+        F.col("revenue").cast("double").alias("total_revenue"),
+        F.col("orders").cast("bigint").alias("total_orders"),
+        marts.average("revenue", "priced").alias("avg_order_value"),
+    )
+
+
 def period_comparison(fact: DataFrame, date: DataFrame) -> DataFrame:
     """Each month's revenue against the calendar month before and the same month a year before.
 
@@ -344,6 +363,11 @@ def sales_trends_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales_trends(s.fact, s.date)
 
 
+def quarterly_trends_job(spark: SparkSession, folder: str) -> DataFrame:
+    s = read_star(spark, folder)
+    return quarterly_trends(s.fact, s.date)
+
+
 def period_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     s = read_star(spark, folder)
     return period_comparison(s.fact, s.date)
@@ -450,6 +474,14 @@ SELECT CASE grouping(d.year, d.month) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END::IN
 FROM star_fact_sale f JOIN star_date d ON f.date_id = d.date_id
 GROUP BY ROLLUP (d.year, d.month)"""
 
+QUARTERLY_TRENDS_SQL = """
+SELECT CASE grouping(d.year, d.quarter) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END::INTEGER AS level,
+       d.year::INTEGER AS year, d.quarter::INTEGER AS quarter,
+       sum(f.total_price)::DOUBLE AS total_revenue, count(*)::BIGINT AS total_orders,
+       sum(f.total_price)::DOUBLE / nullif(count(f.total_price), 0) AS avg_order_value
+FROM star_fact_sale f JOIN star_date d ON f.date_id = d.date_id
+GROUP BY ROLLUP (d.year, d.quarter)"""
+
 PERIOD_COMPARISON_SQL = f"""
 WITH m AS (SELECT year, month, year * 12 + month AS idx, total_revenue FROM {_TIME})
 SELECT m.year, m.month, m.total_revenue, pm.total_revenue AS prev_month_revenue,

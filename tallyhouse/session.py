@@ -36,3 +36,19 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run's outputs."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tallyhouse-{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large clusters (hundreds of executors, tens of terabytes): start with many
+# shuffle partitions and let adaptive execution coalesce them to ~256 MB, split skewed
+# partitions in joins, broadcast only what measures small at run time, and read files in
+# 256 MB splits. Pass them to ``SparkSession.builder.config(map=...)``.
+LARGE_CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+}

@@ -25,6 +25,7 @@ CASES = [
     (reports.customer_avg_order_job, reports.CUSTOMER_AVG_ORDER_SQL),
     (reports.sales_trends_job, reports.SALES_TRENDS_SQL),
     (reports.period_comparison_job, reports.PERIOD_COMPARISON_SQL),
+    (reports.quarterly_trends_job, reports.QUARTERLY_TRENDS_SQL),
     (reports.monthly_avg_order_job, reports.MONTHLY_AVG_ORDER_SQL),
     (reports.top_stores_job, reports.TOP_STORES_SQL),
     (reports.sales_by_store_geo_job, reports.SALES_BY_STORE_GEO_SQL),
