@@ -49,7 +49,7 @@ def input_bytes(df: DataFrame) -> int | None:
     answer unknown (None).
     """
     try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
         total = 0
         for i in range(leaves.size()):
             total += int(str(leaves.apply(i).stats().sizeInBytes()))
