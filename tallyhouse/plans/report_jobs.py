@@ -75,10 +75,6 @@ def write_key_value_reports(marts_by_table: Mapping[str, DataFrame], target: Tar
     key_value.write_index(key_value.index_rows(marts_by_table), target.child("lists"))
 
 
-def read_wide_column(spark: SparkSession, target: Target, table: str, columns: list[str]) -> DataFrame:
-    return spark.read.format(target.format).load(target.child(table).path).select(columns)
-
-
 def reports_to_columnar(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
     """Recreate the six columnar tables; one row per table with its stored row count."""
     write_columnar_reports(marts_by_table, target)

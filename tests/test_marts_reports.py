@@ -141,3 +141,20 @@ def test_mart_page_over_another_mart_and_deep_page(spark, distributed):
         f"product_id, sales_rank FROM ({marts.MART_PRODUCTS_SQL})) WHERE position > 20 AND position <= 27"
     ).fetchall()
     assert sorted(rows_of_spark(page)) == sorted(expected)
+
+
+def test_rank_equals_plain_rank_on_random_ties_and_nulls(spark, distributed):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.integers(0, 6)), min_size=1, max_size=60))
+    def check(values):
+        df = spark.createDataFrame(list(enumerate(values)), "id int, v int").repartition(3)
+        ours = rank_by(df, "v", "r").select("id", "r")
+        plain = df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r"))
+        assert sorted(ours.collect()) == sorted(plain.collect())
+
+    check()
