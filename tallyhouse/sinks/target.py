@@ -9,25 +9,30 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "text")
+
 
 @dataclass(frozen=True)
 class Target:
-    """A sink destination: ``path`` for file formats, ``options`` for connectors."""
+    """A sink destination.
+
+    ``path`` is the folder for file formats. For a connector, ``options`` carries its
+    settings and ``name_option`` names the option that holds the table or collection name
+    (``dbtable`` for JDBC, ``table`` for a wide-column store, ``collection`` for a document
+    store).
+    """
 
     path: str | None = None
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    name_option: str = "dbtable"
 
     @property
     def is_files(self) -> bool:
-        return self.format in ("parquet", "orc", "json", "csv", "text")
+        return self.format in FILE_FORMATS
 
-    def child(self, name: str) -> "Target":
+    def child(self, name: str) -> Target:
         """The same kind of target for one named table or collection."""
         if self.is_files:
-            return Target(f"{self.path.rstrip('/')}/{name}", self.format, dict(self.options))
-        opts = dict(self.options)
-        opts.setdefault("dbtable", name)
-        opts.setdefault("table", name)
-        opts.setdefault("collection", name)
-        return Target(self.path, self.format, opts)
+            return Target(f"{self.path.rstrip('/')}/{name}", self.format, dict(self.options), self.name_option)
+        return Target(self.path, self.format, {**self.options, self.name_option: name}, self.name_option)

@@ -156,3 +156,11 @@ def test_graph_and_key_value_jobs(spark, folder):
     assert graph_counts["ReportProductsSales"] == n_products
     assert kv["report_products_sales"] == (n_products, n_products)
     assert len(kv) == 6 and len(graph_counts) == 6
+
+
+def test_connector_targets_name_their_table():
+    jdbc = Target(format="jdbc", options={"url": "jdbc:clickhouse://h/db"}, name_option="dbtable")
+    docs = Target(format="mongodb", options={"database": "reports"}, name_option="collection")
+    assert jdbc.child("report_time_sales").options == {"url": "jdbc:clickhouse://h/db", "dbtable": "report_time_sales"}
+    assert docs.child("report_stores_sales").options["collection"] == "report_stores_sales"
+    assert Target("/out").child("t").path == "/out/t"
