@@ -113,3 +113,35 @@ def warehouse_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     from tallyhouse.tables import read_table
 
     return refresh_warehouse(spark, read_table(spark, folder, "pet_sale_staging"), fresh_folder(spark, "refresh"))
+
+
+def _refresh_sql() -> str:
+    """Dataset counts of a refresh: the star built from staging and the marts over it."""
+    from tallyhouse.plans import star as star_plan
+
+    built = (
+        f"star_fact_sale AS ({star_plan.STAR_FACT_SALES_SQL}), "
+        f"star_customer AS ({star_plan.STAR_DIM_CUSTOMER_SQL}), "
+        f"star_product AS ({star_plan.STAR_DIM_PRODUCT_SQL}), "
+        f"star_store AS ({star_plan.STAR_DIM_STORE_SQL}), "
+        f"star_supplier AS ({star_plan.STAR_DIM_SUPPLIER_SQL}), "
+        f"star_date AS ({star_plan.STAR_DIM_DATE_SQL})"
+    )
+    mart_sql = {
+        "mart_products": marts.MART_PRODUCTS_SQL,
+        "mart_customers": marts.MART_CUSTOMERS_SQL,
+        "mart_time": marts.MART_TIME_SQL,
+        "mart_stores": marts.MART_STORES_SQL,
+        "mart_suppliers": marts.MART_SUPPLIERS_SQL,
+        "mart_product_quality": marts.MART_PRODUCT_QUALITY_SQL,
+    }
+    parts = [f"SELECT table_name AS dataset, row_count FROM ({star_plan.STAR_BUILD_SQL})"]
+    parts += [
+        f"SELECT '{name}' AS dataset, (WITH {built} SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+        for name, sql in mart_sql.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of a refresh's dataset counts over the folder's typed staging.
+WAREHOUSE_REFRESH_SQL = _refresh_sql()

@@ -62,6 +62,7 @@ def test_refresh_restarts_to_the_same_outputs(spark):
     whole = tempfile.mkdtemp(prefix="refresh-whole-")
     resumed = tempfile.mkdtemp(prefix="refresh-resumed-")
     expected = dict(rows_of_spark(refresh.refresh_warehouse(spark, staging, whole)))
+    assert expected == dict(duck_for(data_dir("sf0.001")).sql(refresh.WAREHOUSE_REFRESH_SQL).fetchall())
     partial = dict(rows_of_spark(refresh.refresh_warehouse(spark, staging, resumed, until="marts")))
     assert set(partial) == set(expected)
     again = dict(rows_of_spark(refresh.refresh_warehouse(spark, staging, resumed)))
