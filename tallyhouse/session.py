@@ -41,7 +41,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 # Settings for large clusters (hundreds of executors, tens of terabytes): start with many
 # shuffle partitions and let adaptive execution coalesce them to ~256 MB, split skewed
 # partitions in joins, broadcast only what measures small at run time, and read files in
-# 256 MB splits. Pass them to ``SparkSession.builder.config(map=...)``.
+# 256 MB splits; checkpoint data that no job references any more is deleted by Spark. Pass
+# them to ``SparkSession.builder.config(map=...)``.
 LARGE_CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -51,4 +52,5 @@ LARGE_CLUSTER_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
