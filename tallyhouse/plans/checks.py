@@ -74,6 +74,32 @@ def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     ])).alias("r")).select("r.*")
 
 
+def key_and_null_violations(
+    df: DataFrame, table: str, key: str, required: Sequence[str]
+) -> DataFrame:
+    """Primary-key and NOT NULL violations of one table in a single grouped pass.
+
+    Rows (table_name, rule, violations): one for the key, one per required column. The NULL
+    counts are carried through the key aggregation, so the table is read once.
+    """
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(required)],
+    )
+    n = F.col("__n")
+    totals = per_key.agg(
+        _long(F.sum(F.when(F.col(key).isNull(), n).when(n > 1, n).otherwise(0))).alias("__key"),
+        *[_long(F.sum(f"__null_{i}")).alias(f"__null_{i}") for i in range(len(required))],
+    )
+    rules = [(f"primary_key({key})", "__key")] + [
+        (f"not_null({c})", f"__null_{i}") for i, c in enumerate(required)
+    ]
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(col).alias("violations"))
+        for rule, col in rules
+    ])).alias("r")).select("r.*")
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

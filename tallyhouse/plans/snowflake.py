@@ -365,12 +365,7 @@ def snowflake_constraint_report(
         if name not in names:
             continue
         df = tables[name]
-        parts.append(checks.primary_key_violations(df, [pk]).select(
-            F.lit(name).alias("table_name"), F.lit(f"primary_key({pk})").alias("rule"), "violations"))
-        if required:
-            parts.append(checks.null_counts(df, name, required).select(
-                "table_name", F.concat(F.lit("not_null("), "column_name", F.lit(")")).alias("rule"),
-                "violations"))
+        parts.append(checks.key_and_null_violations(df, name, pk, required))
         if natural:
             parts.append(checks.unique_violations(df, natural).select(
                 F.lit(name).alias("table_name"), F.lit(f"unique({','.join(natural)})").alias("rule"),

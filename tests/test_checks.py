@@ -55,3 +55,11 @@ def test_enforce_raises_on_violations(spark):
     report = spark.createDataFrame([("t", 0), ("u", 2)], "table_name string, violations bigint")
     with pytest.raises(checks.IntegrityError):
         checks.enforce(report, "keys")
+
+
+def test_key_and_null_violations_in_one_pass(spark):
+    df = spark.createDataFrame(
+        [(1, "a", None), (1, None, 5), (None, "c", 6), (2, "d", 7)], "k int, name string, qty int"
+    )
+    got = {r["rule"]: r["violations"] for r in checks.key_and_null_violations(df, "t", "k", ["name", "qty"]).collect()}
+    assert got == {"primary_key(k)": 3, "not_null(name)": 1, "not_null(qty)": 1}
