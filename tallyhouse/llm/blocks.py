@@ -124,3 +124,27 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
         have *= 2
     rest = width - have
     return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
+
+
+def later_than_first(keys: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
+    """True where a smaller document id has the same keys."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([key[order[1:]] != key[order[:-1]] for key in keys], axis=0)
+    heads = np.flatnonzero(new)
+    later = np.zeros(len(order), bool)
+    if len(order):
+        least = np.repeat(np.minimum.reduceat(docs[order], heads), np.diff(np.append(heads, len(order))))
+        later[order] = docs[order] > least
+    return later
+
+
+def packed(values: np.ndarray) -> bytes:
+    """An array for a shuffle, all first bytes before all second bytes and so on, so that the
+    many high zero bytes of small numbers compress to nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(raw: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()

@@ -14,8 +14,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_key(text: str = "text") -> Column:
-    """Tells rows that repeat an id apart: rows with equal id and equal key hold one text."""
-    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    """A checksum that tells rows which repeat an id apart by their texts."""
+    return F.crc32(F.coalesce(F.col(text), F.lit("")))
 
 
 def stored(df: DataFrame) -> DataFrame:

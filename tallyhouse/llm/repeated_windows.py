@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import (
-    WORD_BASE, Block, blocks, first_of_row, run_hashes, sliding_min, word_hashes,
+    WORD_BASE, Block, blocks, first_of_row, later_than_first, packed, run_hashes, sliding_min,
+    unpacked, word_hashes,
 )
 from tallyhouse.llm.documents import read_documents, text_key
 from tallyhouse.llm.sketch import merged_sketch
@@ -38,6 +39,8 @@ from tallyhouse.llm.sketch import merged_sketch
 WINDOW = 50
 RUN = 8
 CELLS = 1 << 26
+RUN_WINDOWS = 1 << 20
+BUCKET_BYTES = 4 << 20
 SECOND_BASE = 0xA0761D6478BD642F
 
 
@@ -78,27 +81,70 @@ def window_keys(length: int) -> Callable[[Block], np.ndarray]:
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, text_key, starts): first words of windows that an earlier document has."""
+    """(doc_id, text_key, starts): first words of windows that an earlier document has.
+
+    Windows travel as packed arrays, to buckets by signature. Of equal windows in one task only
+    the earliest document's travel and the others are settled there, so a passage that a third
+    of the corpus shares reaches its bucket once from each task.
+    """
     docs = docs.where(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs, window_keys(length), CELLS))
+    buckets = max(1, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES))
+    names = ["a", "b", "doc_id", "text_key", "word"]
+
+    def rows(columns: list[np.ndarray], bucket: np.ndarray, settled: bool) -> Iterator[pa.RecordBatch]:
+        order = np.argsort(bucket, kind="stable")
+        edges = np.flatnonzero(np.diff(bucket[order])) + 1
+        parts = [p for p in np.split(order, edges) if len(p)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([bucket[p[0]] for p in parts], pa.int64()), pa.array([settled] * len(parts), pa.bool_()),
+             *(pa.array([packed(c[p]) if len(c) else b"" for p in parts], pa.binary()) for c in columns)],
+            names=["bucket", "settled", *names])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
+
+        def run() -> Iterator[pa.RecordBatch]:
+            columns = [np.concatenate(c) for c in zip(*waiting)]
+            bucket = (columns[0].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            later = later_than_first(columns[:2], columns[2])
+            yield from rows([c[~later] for c in columns], bucket[~later], False)
+            done = [c[later] for c in columns]
+            yield from rows([c[:0] for c in done[:2]] + done[2:], done[2] % buckets, True)
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
             for block in blocks(batch.column("text")):
                 w = Windows(block, length)
                 chosen = np.flatnonzero(sketch.value.maybe_repeated(w.key))
                 row = w.row[chosen] + block.first
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids[row], keys[row], w.word[chosen].astype(np.int32),
-                                           *w.signatures(chosen))],
-                    names=["doc_id", "text_key", "word", "a", "b"])
-
-    windows = docs.select(F.col("doc_id").cast("long"), "text_key", "text").mapInArrow(
-        candidates, "doc_id long, text_key long, word int, a long, b long")
-    firsts = (windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("last > first").select("a", "b", "first"))
-    return (windows.join(firsts, ["a", "b"]).where("doc_id > first")
+                waiting.append((*w.signatures(chosen), ids[row], keys[row], w.word[chosen]))
+                n += len(chosen)
+                if n >= RUN_WINDOWS:
+                    yield from run()
+                    waiting, n = [], 0
+        if n:
+            yield from run()
+
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def marks(columns: list[np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names[2:])
+
+        open_windows = []
+        for batch in batches:
+            for row in batch.select(["settled", *names]).to_pylist():
+                columns = [unpacked(row[c], "i8") for c in names]
+                if row["settled"]:
+                    yield marks(columns[2:])
+                else:
+                    open_windows.append(columns)
+        if open_windows:
+            columns = [np.concatenate(c) for c in zip(*open_windows)]
+            later = later_than_first(columns[:2], columns[2])
+            yield marks([c[later] for c in columns[2:]])
+
+    return (docs.mapInArrow(send, "bucket long, settled boolean, " + ", ".join(f"{c} binary" for c in names))
+            .groupBy("bucket").applyInArrow(compare, "doc_id long, text_key long, word long")
             .groupBy("doc_id", "text_key").agg(F.collect_list("word").alias("starts")))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.blocks import Block, blocks, mix
+from tallyhouse.llm.blocks import Block, blocks, mix, packed, unpacked
 
 STRIPE = 1 << 20
 
@@ -46,18 +46,18 @@ def merged_sketch(docs: DataFrame, keys_of: Callable[[Block], np.ndarray], half:
             for block in blocks(batch.column("text")):
                 found.append(RepeatSketch.cells(keys_of(block), half).ravel().astype(np.int32))
         cells, times = np.unique(np.concatenate(found), return_counts=True)
-        cells = np.repeat(cells, np.minimum(times, 2))
+        cells = np.repeat(cells, np.minimum(times, 2)).astype(np.int32)
         stripes, first = np.unique(cells // STRIPE, return_index=True)
         parts = np.split(cells, first[1:]) if len(cells) else []
         yield pa.RecordBatch.from_arrays(
-            [pa.array(stripes, pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+            [pa.array(stripes, pa.int32()), pa.array([packed(np.diff(p, prepend=np.int32(0))) for p in parts], pa.binary())],
             names=["stripe", "cells"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(STRIPE, np.uint8)
         for batch in batches:
             for part in batch.column("cells"):
-                times = np.bincount(np.frombuffer(part.as_py(), np.int32) % STRIPE, minlength=STRIPE)
+                times = np.bincount(np.cumsum(unpacked(part.as_py(), "i4")) % STRIPE, minlength=STRIPE)
                 total = np.minimum(total + times, 2).astype(np.uint8)
         yield pa.RecordBatch.from_arrays(
             [pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(total > 1).tobytes()])],
