@@ -54,13 +54,15 @@ def merged_sketch(docs: DataFrame, keys_of: Callable[[Block], np.ndarray], half:
             names=["stripe", "cells"])
 
     def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STRIPE, np.uint8)
+        once, twice = np.zeros(STRIPE, bool), np.zeros(STRIPE, bool)
         for batch in batches:
             for part in batch.column("cells"):
-                times = np.bincount(np.cumsum(unpacked(part.as_py(), "i4")) % STRIPE, minlength=STRIPE)
-                total = np.minimum(total + times, 2).astype(np.uint8)
+                cells = np.cumsum(unpacked(part.as_py(), "i4")) % STRIPE
+                twice[cells[once[cells]]] = True
+                twice[cells[1:][cells[1:] == cells[:-1]]] = True
+                once[cells] = True
         yield pa.RecordBatch.from_arrays(
-            [pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(total > 1).tobytes()])],
+            [pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(twice).tobytes()])],
             names=["stripe", "bits"])
 
     stripes = (docs.select("text").mapInArrow(count, "stripe int, cells binary")

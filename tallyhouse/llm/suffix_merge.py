@@ -30,7 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import BYTE_BASE, BYTE_VALUES, Block, blocks, run_hashes, sliding_min
+from tallyhouse.llm.blocks import (
+    BYTE_BASE, BYTE_VALUES, Block, blocks, later_than_first, packed, run_hashes, sliding_min, unpacked,
+)
 from tallyhouse.llm.documents import read_documents, text_key
 from tallyhouse.llm.sketch import merged_sketch
 
@@ -40,15 +42,15 @@ BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
 CELLS = 1 << 28
 RUN_SUFFIXES = 200_000
-BUCKET_BYTES = 2 << 20
-COMPARE_SUFFIXES = 50_000
+BUCKET_BYTES = 4 << 20
+COMPARE_SUFFIXES = 20_000
 
 # A suffix is stored as the LENGTH bytes from its anchor on, the BEFORE bytes before it from
 # right to left, and how many of either lie within the document.
 WIDTH = CONTEXT + 2
 SUFFIX_ORDER = np.concatenate([np.arange(BEFORE, CONTEXT), np.arange(BEFORE)[::-1]])
 
-MARK = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("anchor", "<i8"), ("starts", "<i4")])
+MARK = ["doc_id", "text_key", "begin", "end"]
 
 
 def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +92,15 @@ def shared_prefix(a: bytes, b: bytes, known: int) -> int:
 
 
 def front_coded(sorted_suffixes: list[bytes]) -> tuple[bytes, bytes]:
-    """Shared prefix lengths (one byte each) and the rests of sorted suffixes."""
+    """Shared prefix lengths (one byte each) and the compressed rests of sorted suffixes."""
     shared = [0, *(shared_prefix(a, b, 0) for a, b in zip(sorted_suffixes, sorted_suffixes[1:]))]
-    return bytes(shared), b"".join(s[k:] for s, k in zip(sorted_suffixes, shared))
+    rests = b"".join(s[k:] for s, k in zip(sorted_suffixes, shared))
+    return bytes(shared), pa.compress(rests, codec="zstd", asbytes=True)
 
 
 def decoded(shared: bytes, rests: bytes) -> Iterator[tuple[int, bytes]]:
     """The suffixes of a front-coded run with the prefix length shared with the one before."""
+    rests = pa.decompress(rests, WIDTH * len(shared) - sum(shared), codec="zstd", asbytes=True)
     last, at = b"", 0
     for k in shared:
         end = at + WIDTH - k
@@ -148,30 +152,36 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
 
 
 def earlier_strings(stored: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each suffix the strings around its anchor that also start in an earlier document.
+    """For each suffix, which strings around its anchor also start in an earlier document.
 
-    Bit ``k`` of the result stands for the string that starts ``k`` bytes before the anchor.
+    Column ``k`` stands for the string that starts ``k`` bytes before the anchor.
     """
     n, steps = len(stored), np.arange(BEFORE + 1)
     texts = np.empty((n, CONTEXT), np.uint8)
     texts[:, SUFFIX_ORDER] = stored[:, :CONTEXT]
     starts = (np.arange(n)[:, None] * CONTEXT + BEFORE - steps).ravel()
-    whole = ((steps <= stored[:, CONTEXT:CONTEXT + 1]) & (LENGTH - steps <= stored[:, CONTEXT + 1:])).ravel()
-    starts, owner = starts[whole], np.repeat(np.arange(n), BEFORE + 1)[whole]
-    found = run_hashes(BYTE_VALUES[texts.ravel()], starts, starts + LENGTH, BYTE_BASE)
-    order = np.argsort(found)
-    found, docs = found[order], doc_ids[owner[order]]
-    heads = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
-    least = np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.append(heads, len(found)))) if len(found) else docs
-    later = np.zeros(len(whole), bool)
-    later[np.flatnonzero(whole)[order]] = docs > least
-    return (later.reshape(n, -1) * (1 << steps)).sum(axis=1)
+    whole = np.flatnonzero(whole_strings(stored).ravel())
+    found = run_hashes(BYTE_VALUES[texts.ravel()], starts[whole], starts[whole] + LENGTH, BYTE_BASE)
+    later = np.zeros(n * len(steps), bool)
+    later[whole] = later_than_first([found], doc_ids[whole // len(steps)])
+    return later.reshape(n, -1)
 
 
-def marked(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    out = rows[starts != 0].copy()
-    out["starts"] = starts[starts != 0]
-    return out
+def whole_strings(stored: np.ndarray) -> np.ndarray:
+    """Which strings around each suffix's anchor lie within the document."""
+    steps = np.arange(BEFORE + 1)
+    return (steps <= stored[:, CONTEXT:CONTEXT + 1]) & (LENGTH - steps <= stored[:, CONTEXT + 1:])
+
+
+def marked(rows: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """(doc_id, text_key, begin, end) of the bytes that each suffix's chosen strings cover.
+
+    All of them hold the anchor gram, so together they cover one stretch.
+    """
+    some = strings.any(axis=1)
+    rows, strings = rows[some], strings[some]
+    begin = rows[:, 2] - (BEFORE - strings[:, ::-1].argmax(axis=1))
+    return np.column_stack([rows[:, :2], begin, rows[:, 2] - strings.argmax(axis=1) + LENGTH])
 
 
 def sorted_runs(stored: np.ndarray, rows: np.ndarray, grams: np.ndarray,
@@ -187,27 +197,27 @@ def sorted_runs(stored: np.ndarray, rows: np.ndarray, grams: np.ndarray,
     new = np.ones(len(order), bool)
     new[1:] = (stored[order[1:]] != stored[order[:-1]]).any(axis=1)
     heads = np.flatnonzero(new)
-    docs = rows["doc_id"][order]
+    docs = rows[order, 0]
     least = np.repeat(np.minimum.reduceat(docs, heads), np.diff(np.append(heads, len(order))))
     settled, order = order[docs > least], order[docs == least]
     if len(settled):
-        steps = np.arange(BEFORE + 1)
-        whole = (steps <= stored[settled, CONTEXT][:, None]) & (LENGTH - steps <= stored[settled, CONTEXT + 1][:, None])
-        yield int(bucket[settled[0]]), b"", b"", marked(rows[settled], (whole * (1 << steps)).sum(axis=1)).tobytes()
+        yield int(bucket[settled[0]]), b"", b"", packed(marked(rows[settled], whole_strings(stored[settled])))
     edges = np.flatnonzero(np.diff(bucket[order])) + 1
     for part in np.split(order, edges):
-        yield int(bucket[part[0]]), *front_coded([texts[i] for i in part.tolist()]), rows[part].tobytes()
+        yield int(bucket[part[0]]), *front_coded([texts[i] for i in part.tolist()]), packed(rows[part])
 
 
 def merged_marks(runs: list[tuple[bytes, bytes, np.ndarray]]) -> Iterator[np.ndarray]:
     """Merge one bucket's runs and mark strings that start in an earlier document."""
-    places = [0] * len(runs)
+    if not runs:
+        return
+    rows = np.concatenate([r for _, _, r in runs])
+    place = np.cumsum([0, *(len(r) for _, _, r in runs)]).tolist()
     texts, members, group = [], [], 0
 
-    def compare(texts: list[bytes], members: list[tuple[int, int]]) -> np.ndarray:
-        rows = np.concatenate([runs[r][2][i:i + 1] for r, i in members])
+    def compare() -> np.ndarray:
         stored = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, WIDTH)
-        return marked(rows, earlier_strings(stored, rows["doc_id"]))
+        return marked(rows[members], earlier_strings(stored, rows[members, 0]))
 
     for run, shared, text in merge_runs([decoded(a, b) for a, b, _ in runs]):
         if shared < GRAM:
@@ -215,18 +225,19 @@ def merged_marks(runs: list[tuple[bytes, bytes, np.ndarray]]) -> Iterator[np.nda
                 texts.pop()
                 members.pop()
             if len(texts) >= COMPARE_SUFFIXES:
-                yield compare(texts, members)
-                texts, members = [], []
+                yield compare()
+                texts.clear()
+                members.clear()
             group = len(texts)
         texts.append(text)
-        members.append((run, places[run]))
-        places[run] += 1
+        members.append(place[run])
+        place[run] += 1
     if len(texts) > 1:
-        yield compare(texts, members)
+        yield compare()
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, marks): strings that an earlier document has, by anchor."""
+    """(doc_id, text_key, marks): stretches of strings that an earlier document has."""
     docs = docs.where(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(merged_sketch(docs, lambda b: anchors(b)[1], CELLS))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -250,9 +261,8 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
                 for i in range(0, len(at), RUN_SUFFIXES):
                     part = at[i:i + RUN_SUFFIXES]
                     stored, row = suffixes(block, part)
-                    rows = np.zeros(len(part), MARK)
-                    rows["doc_id"], rows["text_key"] = ids[row + block.first], keys[row + block.first]
-                    rows["anchor"] = part - block.offsets[row]
+                    source = row + block.first
+                    rows = np.column_stack([ids[source], keys[source], part - block.offsets[row]])
                     waiting.append((stored, rows, grams[i:i + RUN_SUFFIXES]))
                     n += len(part)
                     if n >= RUN_SUFFIXES:
@@ -263,32 +273,28 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(marks: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(marks[c])) for c in MARK.names],
-                                              names=list(MARK.names))
+            return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in marks.T], names=MARK)
 
         runs = []
         for batch in batches:
             for shared, rests, rows in zip(*(batch.column(c).to_pylist() for c in ("shared", "rests", "rows"))):
-                rows = np.frombuffer(rows, MARK)
                 if shared:
-                    runs.append((shared, rests, rows))
+                    runs.append((shared, rests, unpacked(rows, "i8").reshape(-1, 3)))
                 else:
-                    yield batch_of(rows)
+                    yield batch_of(unpacked(rows, "i8").reshape(-1, 4))
         yield from map(batch_of, merged_marks(runs))
 
     return (docs.select(F.col("doc_id").cast("long"), "text_key", "text")
             .mapInArrow(send, "bucket long, shared binary, rests binary, rows binary")
-            .groupBy("bucket").applyInArrow(merge, "doc_id long, text_key long, anchor long, starts int")
-            .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "starts")).alias("marks")))
+            .groupBy("bucket").applyInArrow(merge, "doc_id long, text_key long, begin long, end long")
+            .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("begin", "end")).alias("marks")))
 
 
-def cut_bytes(text: bytes, anchor: np.ndarray, starts: np.ndarray) -> tuple[bytes, int]:
-    """The text without the marked strings, and the number of stretches removed."""
-    mark, back = np.nonzero((starts[:, None] >> np.arange(BEFORE + 1)) & 1)
-    begin = anchor[mark] - back
+def cut_bytes(text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[bytes, int]:
+    """The text without the marked stretches, and how many stretches that makes, joined up."""
     edge = np.zeros(len(text) + 1, np.int32)
     np.add.at(edge, begin, 1)
-    np.add.at(edge, begin + LENGTH, -1)
+    np.add.at(edge, end, -1)
     covered = np.cumsum(edge[:-1]) > 0
     spans = int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
     return np.frombuffer(text, np.uint8)[~covered].tobytes(), spans
@@ -310,7 +316,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                     kept, spans = text, 0
                     if marks[row].is_valid:
                         found = marks[row].values
-                        kept, spans = cut_bytes(text, *(found.field(c).to_numpy() for c in ("anchor", "starts")))
+                        kept, spans = cut_bytes(text, *(found.field(c).to_numpy() for c in ("begin", "end")))
                     out.append((len(text), len(text) - len(kept), spans, kept))
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
