@@ -91,13 +91,12 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _better_exchange(full: list[int], spare: list[int], lengths: list[int], room: int,
-                     gap: int) -> tuple[list[int], list[int]] | None:
-    """What to take out of the fuller bin and put in from the emptier one.
+def _better_exchange(full: list[int], spare: list[int], lengths: list[int],
+                     room: int) -> tuple[list[int], list[int]] | None:
+    """What to take out of the fuller bin and put in from the emptier one, or None.
 
-    The tokens gained must fit the fuller bin's ``room``. With ``gap`` >= 0 the tokens by
-    which it is fuller, any gain raises the sum of squares by 2 * gain * (gap + gain). Returns
-    the exchange of the largest gain, or None.
+    The tokens gained must fit the fuller bin's ``room``. Any gain of the fuller bin raises the
+    sum of squared fills; the largest one is returned.
     """
     incoming = sorted([(lengths[i], [i]) for i in spare] + [
         (lengths[i] + lengths[j], [i, j]) for k, i in enumerate(spare) for j in spare[:k]],
@@ -119,29 +118,30 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
     ``SEARCH_STEPS`` comparisons of two bins.
     """
     fill = [sum(lengths[i] for i in b) for b in bins]
-    least = -(-sum(fill) // size)
-    open_bins = sorted((b for b in range(len(bins)) if fill[b] < size), key=fill.__getitem__)
-    steps, alive = 0, len(bins)
-    while alive > least and len(open_bins) > 1 and steps < SEARCH_STEPS:
-        low, changed = open_bins[0], False
-        for high in reversed(open_bins[1:]):
-            steps += 1
-            found = _better_exchange(bins[high], bins[low], lengths, size - fill[high], fill[high] - fill[low])
-            if found:
-                out, put = found
-                gain = sum(lengths[i] for i in put) - sum(lengths[i] for i in out)
-                bins[high] = [i for i in bins[high] if i not in out] + put
-                bins[low] = [i for i in bins[low] if i not in put] + out
-                fill[high] += gain
-                fill[low] -= gain
-                changed = True
-                if not bins[low] or steps >= SEARCH_STEPS:
-                    break
-        if not bins[low]:
-            alive -= 1
-        if not bins[low] or not changed:
-            open_bins.pop(0)
-        open_bins = sorted((b for b in open_bins if fill[b] < size), key=fill.__getitem__)
+    least, steps = -(-sum(fill) // size), 0
+
+    def exchange() -> bool:
+        """Make the first exchange found, out of the emptiest bins into the fullest."""
+        nonlocal steps
+        open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=fill.__getitem__)
+        for at, low in enumerate(open_bins):
+            for high in reversed(open_bins[at + 1:]):
+                steps += 1
+                if steps > SEARCH_STEPS:
+                    return False
+                found = _better_exchange(bins[high], bins[low], lengths, size - fill[high])
+                if found:
+                    out, put = found
+                    bins[high] = [i for i in bins[high] if i not in out] + put
+                    bins[low] = [i for i in bins[low] if i not in put] + out
+                    gain = sum(lengths[i] for i in put) - sum(lengths[i] for i in out)
+                    fill[high] += gain
+                    fill[low] -= gain
+                    return True
+        return False
+
+    while sum(map(bool, bins)) > least and exchange():
+        pass
     return [b for b in bins if b]
 
 
