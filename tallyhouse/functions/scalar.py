@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 # Sale, release and expiry dates are month/day/four-digit-year text with one- or
 # two-digit month and day, so '3/7/2022' and '03/07/2022' are the same day.
 MDY_PATTERN = "M/d/yyyy"
+# Months and days have one or two digits, years four.
+MDY_DIGITS = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,13 +35,14 @@ def blank_to_null(c: str | Column) -> Column:
 
 def parse_mdy(c: str | Column) -> Column:
     """Lenient month/day/year parse: anything that is not a real date becomes NULL."""
-    return F.try_to_date(_col(c), MDY_PATTERN)
+    c = _col(c)
+    return F.when(c.rlike(MDY_DIGITS), F.try_to_date(c, MDY_PATTERN))
 
 
 def parse_mdy_strict(c: str | Column, label: str) -> Column:
     """Strict month/day/year parse: blank gives NULL, a non-blank non-date fails the job."""
     c = _col(c)
-    parsed = F.try_to_date(c, MDY_PATTERN)
+    parsed = parse_mdy(c)
     return F.when(
         nonblank(c) & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{label}: not a month/day/year date: "), c)),
@@ -77,8 +80,9 @@ def date_key(d: str | Column) -> Column:
 
 
 def period_id(year: str | Column, month: str | Column) -> Column:
-    """Unpadded '<year>_<month>' period id, e.g. '2021_3'."""
-    return F.concat(_col(year).cast("string"), F.lit("_"), _col(month).cast("string"))
+    """Unpadded '<year>_<month>' period id, e.g. '2021_3'; a missing part is left empty."""
+    year, month = (F.coalesce(_col(c).cast("string"), F.lit("")) for c in (year, month))
+    return F.concat(year, F.lit("_"), month)
 
 
 def record_key(prefix: str, key: str | Column) -> Column:

@@ -5,13 +5,9 @@ table is instead range-sorted by Spark (balanced partitions chosen from a sample
 with ``monotonically_increasing_id`` (partition index in the upper bits, position inside
 the partition in the lower 33 bits) and checkpointed to the shared checkpoint folder, so
 the tags can never change on recomputation. The only table that reaches the driver holds
-one row per sorted partition; from it each partition's starting offset becomes a literal
-array, and a row's global position is its partition's offset plus its local position.
-
-A table whose plan reads at most ``SMALL_INPUT_BYTES`` of stored input (or the session's
-``tallyhouse.singleTaskBytes``) is numbered by an ordinary window in one task instead; that
-skips the sort, checkpoint and offsets jobs, and beyond the threshold, or when the input
-size is unknown, the distributed path is always taken.
+one row per sorted partition; it comes back as a small table of starting offsets, and a row's
+global position is its partition's offset plus its local position. Every table takes this
+path, whatever its size.
 
 Ranks with ties are computed over distinct measure values: count rows per value
 (aggregated map-side, so a value held by a third of the rows costs nothing extra), take the
@@ -27,52 +23,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import checkpoint_root
 
-_SEQ = "__seq"
+_SEQ, _PART, _OFFSET = "__seq", "__part", "__offset"
 _PART_BITS = 33
 _LOCAL_MASK = (1 << _PART_BITS) - 1
 
-# A rank table up to this many distinct values is broadcast to the join; beyond it the
-# join shuffles (and adaptive execution may still split a skewed value).
-RANK_BROADCAST_ROWS = 1_000_000
-
-# Inputs estimated at or below this many bytes are numbered in a single task; the session
-# setting ``tallyhouse.singleTaskBytes`` overrides it (0 always takes the distributed path).
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-SINGLE_TASK_SETTING = "tallyhouse.singleTaskBytes"
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """Bytes of stored input the plan of ``df`` reads: the sum over its leaf relations.
-
-    The warehouse's plans only filter, aggregate and join on keys, so their results are no
-    larger than what they read. A leaf without statistics (an unknown source) makes the
-    answer unknown (None).
-    """
-    try:
-        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-        total = 0
-        for i in range(leaves.size()):
-            total += int(str(leaves.apply(i).stats().sizeInBytes()))
-        return total
-    except Exception:
-        return None
-
-
-def _is_small(df: DataFrame) -> bool:
-    limit = int(df.sparkSession.conf.get(SINGLE_TASK_SETTING, str(SMALL_INPUT_BYTES)))
-    size = input_bytes(df)
-    return size is not None and size <= limit
-
-
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared folder, unless the input it reads is small.
+    """``df`` checkpointed to the shared folder.
 
     Used where one intermediate (such as a per-entity aggregate of the fact) feeds several
-    consumers: they then read the stored rows instead of each re-reading the fact. Small
-    inputs are cheaper to recompute than to store.
+    consumers: they then read the stored rows instead of each re-reading the fact.
     """
-    if _is_small(df):
-        return df
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -86,39 +46,27 @@ def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     )
 
 
-def _partition_offsets(tagged: DataFrame, weight: Column) -> tuple[Column, int, int]:
-    """Exclusive per-partition offsets as a literal lookup, plus total weight and row count."""
-    part = F.shiftright(F.col(_SEQ), _PART_BITS)
-    totals = (
-        tagged.groupBy(part.alias("part"))
-        .agg(F.sum(weight).alias("w"), F.count(F.lit(1)).alias("n"))
-        .collect()
-    )
-    size = max([r["part"] for r in totals], default=-1) + 1
-    weights = [0] * size
-    rows = 0
-    for r in totals:
-        weights[r["part"]] = int(r["w"] or 0)
-        rows += int(r["n"])
+def _with_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
+    """Add ``__offset``: the total ``weight`` of all earlier partitions."""
+    totals = tagged.groupBy(_partition().alias(_PART)).agg(F.sum(weight).alias("w")).collect()
     offsets, running = [], 0
-    for w in weights:
-        offsets.append(running)
-        running += w
-    if not offsets:
-        return F.lit(0).cast("long"), 0, 0
-    lookup = F.array(*[F.lit(o).cast("long") for o in offsets])
-    return F.element_at(lookup, (part + 1).cast("int")), running, rows
+    for part, total in sorted(totals):
+        offsets.append((part, running))
+        running += int(total or 0)
+    # One row per partition of the sorted table.
+    table = tagged.sparkSession.createDataFrame(offsets, f"{_PART} bigint, {_OFFSET} bigint")
+    return tagged.withColumn(_PART, _partition()).join(F.broadcast(table), _PART).drop(_PART)
+
+
+def _partition() -> Column:
+    return F.shiftright(F.col(_SEQ), _PART_BITS)
 
 
 def add_positions(df: DataFrame, order: Sequence[Column], out: str, base: int = 0) -> DataFrame:
     """Add ``out`` = base + 0-based place of the row in ``order`` (ties in arbitrary order)."""
-    if _is_small(df):
-        place = F.row_number().over(Window.orderBy(*order)) - 1 + F.lit(base)
-        return df.withColumn(out, place.cast("long"))
-    tagged = _sorted_and_tagged(df, order)
-    offset, _, _ = _partition_offsets(tagged, F.lit(1))
     local = F.col(_SEQ).bitwiseAND(F.lit(_LOCAL_MASK))
-    return tagged.withColumn(out, offset + local + F.lit(base)).drop(_SEQ)
+    return _with_offsets(_sorted_and_tagged(df, order), F.lit(1)).withColumn(
+        out, F.col(_OFFSET) + local + F.lit(base)).drop(_SEQ, _OFFSET)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
@@ -126,24 +74,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     return add_positions(df, order, out, base=1)
 
 
-def add_weighted_offsets(
-    df: DataFrame, order: Sequence[Column], weight: str, out: str
-) -> tuple[DataFrame, int]:
+def add_weighted_offsets(df: DataFrame, order: Sequence[Column], weight: str, out: str) -> DataFrame:
     """Add ``out`` = total ``weight`` of all rows strictly before the row in ``order``.
 
-    Returns the frame and its number of rows. The running sum inside each sorted partition is
-    a window over that partition alone, so no task holds more than one balanced range.
+    The running sum inside each sorted partition is a window over that partition alone, so no
+    task holds more than one balanced range.
     """
-    if _is_small(df):
-        before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        out_df = df.withColumn(out, F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"))
-        return out_df, 0
-    tagged = _sorted_and_tagged(df, order)
-    offset, _, rows = _partition_offsets(tagged, F.col(weight))
-    part = F.shiftright(F.col(_SEQ), _PART_BITS)
-    inside = Window.partitionBy(part).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, -1)
+    tagged = _with_offsets(_sorted_and_tagged(df, order), F.col(weight))
+    inside = Window.partitionBy(_partition()).orderBy(_SEQ).rowsBetween(Window.unboundedPreceding, -1)
     running = F.coalesce(F.sum(weight).over(inside), F.lit(0)).cast("long")
-    return tagged.withColumn(out, offset + running).drop(_SEQ), rows
+    return tagged.withColumn(out, F.col(_OFFSET) + running).drop(_SEQ, _OFFSET)
 
 
 def rank_by(df: DataFrame, measure: str, out: str, descending: bool = True) -> DataFrame:
@@ -153,11 +93,9 @@ def rank_by(df: DataFrame, measure: str, out: str, descending: bool = True) -> D
     """
     counts = df.groupBy(measure).agg(F.count(F.lit(1)).alias("__n"))
     order = [F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()]
-    before, values = add_weighted_offsets(counts, order, "__n", "__before")
+    before = add_weighted_offsets(counts, order, "__n", "__before")
     ranks = before.select(
         F.col(measure).alias("__value"), (F.col("__before") + 1).cast("int").alias(out)
     )
-    if values <= RANK_BROADCAST_ROWS:
-        ranks = F.broadcast(ranks)
     joined = df.join(ranks, df[measure].eqNullSafe(ranks["__value"]), "inner")
     return joined.drop("__value")

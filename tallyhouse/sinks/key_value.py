@@ -135,16 +135,21 @@ def index_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def write_index(index: DataFrame, target: Target) -> None:
-    """Delete and rebuild every list present in ``index``; other lists are untouched.
+def write_index(index: DataFrame, target: Target, lists: Sequence[str] = tuple(REPORTS)) -> None:
+    """Delete and rebuild the named lists; a list without rows in ``index`` becomes empty.
 
     Rows are range-partitioned on (list, position), so a long list is written by many
-    tasks, each holding one contiguous run of positions.
+    tasks, each holding one contiguous run of positions. Every list starts with a head row
+    at position -1, which replaces what an emptied list held before.
     """
-    (index.repartitionByRange("list_key", "position").sortWithinPartitions("list_key", "position")
+    heads = index.sparkSession.createDataFrame(
+        [(name, -1, None) for name in lists], "list_key string, position bigint, hash_key string")
+    (index.unionByName(heads).repartitionByRange("list_key", "position")
+     .sortWithinPartitions("list_key", "position")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("list_key").format(target.format).save(target.path))
 
 
 def read_index(spark: SparkSession, target: Target) -> DataFrame:
-    return spark.read.format(target.format).load(target.path).select("list_key", "position", "hash_key")
+    return spark.read.format(target.format).load(target.path).where("position >= 0").select(
+        "list_key", "position", "hash_key")

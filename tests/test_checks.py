@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, data_dir, rows_of_spark
+from warehouse_support import assert_matches_sql, data_dir, rows_of_spark
 
 from tallyhouse.plans import checks
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import data_dir, duck_for, rows_of_spark
+from warehouse_support import data_dir, duck_for, rows_of_spark
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import marts, refresh, star
@@ -15,14 +15,14 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_star_ignores_input_order_and_partitioning(spark, distributed):
+def test_star_ignores_input_order_and_partitioning(spark):
     staging = read_table(spark, data_dir("odd"), "pet_sale_staging")
     shuffled = staging.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
     for build in [star.star_dim_customer, star.star_dim_product, star.star_dim_store, star.star_dim_supplier]:
         assert _same(build(staging.coalesce(1)), build(shuffled)), build.__name__
 
 
-def test_marts_ignore_partitioning(spark, distributed):
+def test_marts_ignore_partitioning(spark):
     s = read_star(spark, data_dir("sf0.01"))
     fact = s.fact.repartition(5, F.rand(11))
     assert _same(marts.mart_products(s.fact, s.product), marts.mart_products(fact, s.product))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
-from conftest import assert_matches_sql, data_dir, rows_of_spark
+from warehouse_support import assert_matches_sql, data_dir, rows_of_spark
 
 from tallyhouse.operators import number_rows, rank_by
 from tallyhouse.plans import marts, reports
@@ -57,7 +57,7 @@ DISTRIBUTED = [c for c in CASES if c[0].__name__ in {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
-def test_distributed_path_matches_duckdb(spark, distributed, folder_name, job, sql):
+def test_distributed_path_matches_duckdb(spark, folder_name, job, sql):
     folder = data_dir(folder_name)
     assert_matches_sql(job(spark, folder), folder, sql)
 
@@ -79,21 +79,18 @@ def test_approx_customers_by_country(spark):
             assert abs(got[k] - v) <= 0.05 * v
 
 
-@pytest.mark.parametrize("path", ["single_task", "distributed"])
-def test_rank_ties_gaps_and_nulls(spark, path, request):
-    if path == "distributed":
-        request.getfixturevalue("distributed")
+def test_rank_ties_gaps_and_nulls(spark):
     df = spark.createDataFrame([(1, 9), (2, 9), (3, 4), (4, None), (5, 1)], "id int, v int")
     out = dict(rows_of_spark(rank_by(df, "v", "r").select("id", "r")))
     assert out == {1: 1, 2: 1, 3: 3, 5: 4, 4: 5}
 
 
-def test_rating_rank_puts_null_after_lowest(spark, distributed):
+def test_rating_rank_puts_null_after_lowest(spark):
     df = spark.createDataFrame([(1, Decimal("5.0")), (2, None), (3, Decimal("1.0"))], "id int, v decimal(3,1)")
     assert dict(rows_of_spark(rank_by(df, "v", "r").select("id", "r"))) == {1: 1, 2: 3, 3: 2}
 
 
-def test_rank_matches_plain_rank_on_many_partitions(spark, distributed):
+def test_rank_matches_plain_rank_on_many_partitions(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
@@ -105,10 +102,7 @@ def test_rank_matches_plain_rank_on_many_partitions(spark, distributed):
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
 
 
-@pytest.mark.parametrize("path", ["single_task", "distributed"])
-def test_number_rows_dense_and_unique(spark, path, request):
-    if path == "distributed":
-        request.getfixturevalue("distributed")
+def test_number_rows_dense_and_unique(spark):
     from pyspark.sql import functions as F
 
     df = spark.range(0, 5000, numPartitions=5).select((F.col("id") * 31 % 5000).alias("k"))
@@ -129,8 +123,8 @@ def test_supplier_average_price_counts_sale_rows(spark):
     assert row["avg_product_price"] == 15.0 and row["total_orders"] == 4 and row["supplier_rank"] == 1
 
 
-def test_mart_page_over_another_mart_and_deep_page(spark, distributed):
-    from conftest import duck_for
+def test_mart_page_over_another_mart_and_deep_page(spark):
+    from warehouse_support import duck_for
 
     folder = data_dir("sf0.01")
     products = marts.mart_products_job(spark, folder)
@@ -143,7 +137,7 @@ def test_mart_page_over_another_mart_and_deep_page(spark, distributed):
     assert sorted(rows_of_spark(page)) == sorted(expected)
 
 
-def test_rank_equals_plain_rank_on_random_ties_and_nulls(spark, distributed):
+def test_rank_equals_plain_rank_on_random_ties_and_nulls(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
     from pyspark.sql import Window

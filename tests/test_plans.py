@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from conftest import data_dir
+from warehouse_support import data_dir
 
 from tallyhouse.plans import checks, marts, reports, star
 from tallyhouse.tables import read_star, read_table
@@ -44,7 +44,7 @@ def _single_task_exchanges_carry_only_partials(plan: str) -> bool:
     return True
 
 
-def test_no_python_and_no_single_task_exchange_of_rows(spark, distributed):
+def test_no_python_and_no_single_task_exchange_of_rows(spark):
     for name, df in _entity_plans(spark).items():
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES), name

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
+from warehouse_support import assert_same_rows, data_dir, duck_for, rows_of_spark
 
 from tallyhouse.plans import marts, report_jobs
 from tallyhouse.sinks import graph, key_value

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_matches_sql, data_dir, rows_of_spark
+from warehouse_support import assert_matches_sql, data_dir, rows_of_spark
 
 from tallyhouse.plans import snowflake as sn
 from tallyhouse.schemas import text_staging_schema
@@ -91,7 +91,7 @@ DISTRIBUTED = [CASES[0], CASES[1], CASES[6], CASES[11], CASES[12]]
 
 
 @pytest.mark.parametrize("job,sql", DISTRIBUTED, ids=[c[0].__name__ for c in DISTRIBUTED])
-def test_distributed_path_matches_duckdb(spark, distributed, job, sql):
+def test_distributed_path_matches_duckdb(spark, job, sql):
     folder = data_dir("sf0.01")
     assert_matches_sql(job(spark, folder), folder, sql)
 

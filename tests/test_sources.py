@@ -6,7 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
-from conftest import data_dir
+from warehouse_support import data_dir
 from pyspark.sql import types as T
 
 from tallyhouse.schemas import EXPORT_COLUMNS, FACT_TABLE_SCHEMA
