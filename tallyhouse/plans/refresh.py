@@ -2,14 +2,20 @@
 
 Each step writes its own folder and is committed by Spark's write protocol (a ``_SUCCESS``
 marker appears only when the whole job succeeded). A restarted refresh skips the steps
-that committed and redoes the rest; every write either replaces its folder or merges on
-a key, so a run stopped at any point and started again ends with the same outputs as one
+that committed and redoes the rest; every write replaces what the same run wrote before, so
+a run stopped at any point and started again ends with the same outputs as one
 uninterrupted run, and no sink holds a duplicated row.
+
+An output folder belongs to one input. Its checksum is stored first, and a refresh of other
+rows into the same folder is refused.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import checks, marts, report_jobs, star
 from tallyhouse.sinks.target import Target
@@ -47,37 +53,46 @@ def _step_done(spark: SparkSession, root: str, step: str) -> bool:
     return committed(spark, f"{root}/_done/{step}")
 
 
+def _run_number(spark: SparkSession, staging: DataFrame, root: str) -> int:
+    """The number of the run that ``root`` belongs to; fails if that run had other input."""
+    found = staging.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*staging.columns).cast("decimal(20,0)")).cast("string").alias("checksum")).first()
+    path = f"{root}/_done/input"
+    if not committed(spark, path):
+        spark.createDataFrame([(time.time_ns(), *found)], "run bigint, n bigint, checksum string").coalesce(
+            1).write.mode("overwrite").parquet(path)
+    run, *stored = spark.read.parquet(path).first()
+    if tuple(stored) != tuple(found):
+        raise ValueError(f"{root} holds the refresh of other input; name a new folder")
+    return run
+
+
 def refresh_warehouse(
     spark: SparkSession, staging: DataFrame, out_dir: str, strict: bool = False,
     until: str | None = None,
 ) -> DataFrame:
     """Run (or resume) the refresh into ``out_dir``; stop after step ``until`` if given.
 
-    With ``strict`` the refresh stops when the star has key or reference violations.
+    With ``strict`` the refresh stops when the star has key or reference violations, also
+    when an earlier run has already counted them.
     Returns one row per produced dataset (seven star tables and six marts) with its rows.
     """
     root = out_dir.rstrip("/")
     star_root = f"{root}/star"
+    run = _run_number(spark, staging, root)
     for step in STEPS:
         counts: dict[str, int] = {}
         if _step_done(spark, root, step):
-            if step == until:
-                break
-            continue
-        if step == "star":
+            pass
+        elif step == "star":
             counts = {r["table_name"]: r["row_count"] for r in star.build_star(spark, staging, star_root).collect()}
         elif step == "checks":
             built = read_built_star(spark, star_root)
             tables = {"fact": built.fact, "customer": built.customer, "product": built.product,
                       "store": built.store, "supplier": built.supplier, "date": built.date}
-            reports = {
-                "primary_keys": checks.check_primary_keys(tables),
-                "foreign_keys": checks.check_foreign_keys(tables),
-            }
-            for name, report in reports.items():
-                report.write.mode("overwrite").parquet(f"{root}/checks/{name}")
-                if strict:
-                    checks.enforce(spark.read.parquet(f"{root}/checks/{name}"), name)
+            checks.check_primary_keys(tables).write.mode("overwrite").parquet(f"{root}/checks/primary_keys")
+            checks.check_foreign_keys(tables).write.mode("overwrite").parquet(f"{root}/checks/foreign_keys")
         elif step == "marts":
             names = {table: name for name, table in MART_DATASETS.items()}
             for table, mart in marts.build_marts(read_built_star(spark, star_root)).items():
@@ -85,15 +100,19 @@ def refresh_warehouse(
         else:
             stored = {t: spark.read.parquet(f"{root}/marts/{t}") for t in report_jobs.MART_KEYS}
             target = Target(f"{root}/sinks/{step}")
-            writer = {
-                "columnar": report_jobs.write_columnar_reports,
-                "wide_column": report_jobs.write_wide_column_reports,
-                "graph": report_jobs.write_graph_reports,
-                "documents": report_jobs.write_document_reports,
-                "key_value": report_jobs.write_key_value_reports,
-            }[step]
-            writer(stored, target)
-        _mark_done(spark, root, step, counts)
+            if step == "graph":
+                report_jobs.write_graph_reports(stored, target, run)
+            elif step == "key_value":
+                report_jobs.write_key_value_reports(stored, target, run)
+            else:
+                {"columnar": report_jobs.write_columnar_reports,
+                 "wide_column": report_jobs.write_wide_column_reports,
+                 "documents": report_jobs.write_document_reports}[step](stored, target)
+        if not _step_done(spark, root, step):
+            _mark_done(spark, root, step, counts)
+        if step == "checks" and strict:
+            for name in ("primary_keys", "foreign_keys"):
+                checks.enforce(spark.read.parquet(f"{root}/checks/{name}"), name)
         if step == until:
             break
     return _dataset_counts(spark, root)

@@ -1,19 +1,19 @@
 """Report jobs: the six marts written to each kind of store, and single-sink jobs.
 
-The marts are built once per job and each written once; counts are read back from what was
-written, so the result reflects the store, not a recomputation.
+The marts are built once per job and each written once. Row counts come from the writes
+themselves, so a job needs no way to read its target back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import materialize
 from tallyhouse.plans import marts
-from tallyhouse.plans.star import stored_counts
 from tallyhouse.session import fresh_folder
 from tallyhouse.sinks import columnar, documents, graph, key_value, wide_column
 from tallyhouse.sinks.target import Target
@@ -41,83 +41,69 @@ NODE_LABELS = {
 WIDE_LAYOUT = {"report_time_sales": (["year"], ["month"])}
 
 
-def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str, count_col: str) -> DataFrame:
-    return spark.createDataFrame(rows, f"{name_col} string, {count_col} bigint")
+def _counts(spark: SparkSession, rows: dict[str, int], name_col: str, count_col: str) -> DataFrame:
+    return spark.createDataFrame(list(rows.items()), f"{name_col} string, {count_col} bigint")
 
 
-def write_columnar_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> None:
-    for table, mart in marts_by_table.items():
-        columnar.write_columnar(mart, MART_KEYS[table], target.child(table))
+def write_columnar_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> dict[str, int]:
+    return {t: columnar.write_columnar(mart, MART_KEYS[t], target.child(t)) for t, mart in marts_by_table.items()}
 
 
-def write_wide_column_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> None:
-    for table, mart in marts_by_table.items():
-        partition_by, cluster_by = WIDE_LAYOUT.get(table, (MART_KEYS[table], []))
-        wide_column.write_wide_column(mart, MART_KEYS[table], target.child(table), partition_by, cluster_by)
+def write_wide_column_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> dict[str, int]:
+    return {t: wide_column.write_wide_column(mart, MART_KEYS[t], target.child(t), *WIDE_LAYOUT.get(t, (MART_KEYS[t], [])))
+            for t, mart in marts_by_table.items()}
 
 
-def write_graph_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> None:
-    for table, mart in marts_by_table.items():
-        graph.merge_nodes(mart, NODE_LABELS[table], MART_KEYS[table], target)
+def write_graph_reports(
+    marts_by_table: Mapping[str, DataFrame], target: Target, run: int | None = None
+) -> dict[str, int]:
+    return {NODE_LABELS[t]: graph.merge_nodes(mart, NODE_LABELS[t], MART_KEYS[t], target, run)
+            for t, mart in marts_by_table.items()}
 
 
-def write_document_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> None:
-    for table, mart in marts_by_table.items():
-        documents.write_documents(mart, target.child(table))
+def write_document_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> dict[str, int]:
+    return {t: documents.write_documents(mart, target.child(t)) for t, mart in marts_by_table.items()}
 
 
-def write_key_value_reports(marts_by_table: Mapping[str, DataFrame], target: Target) -> None:
-    hashes = None
-    for table, mart in marts_by_table.items():
-        rows = key_value.hash_rows(mart, key_value.REPORTS[table])
-        hashes = rows if hashes is None else hashes.unionByName(rows)
-    key_value.write_hashes(hashes, target.child("hashes"))
-    key_value.write_index(key_value.index_rows(marts_by_table), target.child("lists"))
+def write_key_value_reports(marts_by_table: Mapping[str, DataFrame], target: Target, run: int | None = None) -> int:
+    """Write all hashes and lists; returns the number of the run."""
+    hashes = reduce(DataFrame.unionByName, [
+        key_value.hash_rows(mart, key_value.REPORTS[t]) for t, mart in marts_by_table.items()])
+    run = key_value.write_hashes(hashes, target.child("hashes"), run)
+    key_value.write_index(key_value.index_rows(marts_by_table), target.child("lists"), list(marts_by_table))
+    return run
 
 
 def reports_to_columnar(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Recreate the six columnar tables; one row per table with its stored row count."""
-    write_columnar_reports(marts_by_table, target)
-    paths = {t: target.child(t).path for t in marts_by_table}
-    return stored_counts(spark, paths, "table_name", "row_count", target.format)
+    """Recreate the six columnar tables; one row per table with the rows written."""
+    return _counts(spark, write_columnar_reports(marts_by_table, target), "table_name", "row_count")
 
 
 def reports_to_wide_column(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Empty and refill the six keyed tables; one row per table with its row count."""
-    write_wide_column_reports(marts_by_table, target)
-    paths = {t: target.child(t).path for t in marts_by_table}
-    return stored_counts(spark, paths, "table_name", "row_count", target.format)
+    """Empty and refill the six keyed tables; one row per table with the rows written."""
+    return _counts(spark, write_wide_column_reports(marts_by_table, target), "table_name", "row_count")
 
 
 def reports_to_graph(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Merge the six marts as labelled nodes; one row per label with its node count."""
-    write_graph_reports(marts_by_table, target)
-    return _counts(spark, [
-        (NODE_LABELS[t], graph.read_nodes(spark, target, NODE_LABELS[t], MART_KEYS[t]).count())
-        for t in marts_by_table
-    ], "label", "node_count")
+    """Merge the six marts as labelled nodes; one row per label with the nodes merged."""
+    return _counts(spark, write_graph_reports(marts_by_table, target), "label", "node_count")
 
 
 def reports_to_documents(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Replace the six collections; one row per collection with its document count."""
-    write_document_reports(marts_by_table, target)
-    paths = {t: target.child(t).path for t in marts_by_table}
-    return stored_counts(spark, paths, "collection", "document_count", "text")
+    """Replace the six collections; one row per collection with the documents written."""
+    return _counts(spark, write_document_reports(marts_by_table, target), "collection", "document_count")
 
 
 def reports_to_key_value(spark: SparkSession, marts_by_table: Mapping[str, DataFrame], target: Target) -> DataFrame:
-    """Write hashes and rebuild the six key lists; per report its hash and list counts."""
-    write_key_value_reports(marts_by_table, target)
-    hashes = key_value.read_hashes(spark, target.child("hashes")).select(
-        F.substring_index("hash_key", ":", 1).alias("report")
-    ).groupBy("report").agg(F.count(F.lit(1)).alias("hashes"))
+    """Write hashes and rebuild the six key lists; per report the hashes that this run wrote
+    and the length of its list."""
+    run = write_key_value_reports(marts_by_table, target)
+    hashes = key_value.read_hashes(spark, target.child("hashes"), run).groupBy(
+        F.substring_index("hash_key", ":", 1).alias("report")).agg(F.count("hash_key").alias("hashes"))
     lists = key_value.read_index(spark, target.child("lists")).groupBy(
-        F.col("list_key").alias("report")
-    ).agg(F.count(F.lit(1)).alias("list_length"))
-    return hashes.join(lists, "report", "full").select(
-        "report", F.coalesce("hashes", F.lit(0)).cast("bigint").alias("hashes"),
-        F.coalesce("list_length", F.lit(0)).cast("bigint").alias("list_length"),
-    )
+        F.col("list_key").alias("report")).agg(F.count("hash_key").alias("list_length"))
+    reports = spark.createDataFrame([(t,) for t in marts_by_table], "report string")
+    return reports.join(hashes, "report", "left").join(lists, "report", "left").fillna(0)
 
 
 # Jobs over a warehouse folder holding the star tables; each writes to a fresh folder.

@@ -284,11 +284,11 @@ def mart_page(
 ) -> DataFrame:
     """Rows start+1 .. start+n of a ranked mart in (rank, key) order, with their position.
 
-    Positions come from the distributed numbering, so a deep page costs the same as the
-    first one and no task gathers more than one sorted range.
+    Only rows ranked up to the end of the page are sorted, by the distributed numbering.
     """
+    # A row's position is never below its rank, so rows ranked past the page can't be on it.
     positioned = add_positions(
-        mart.select(*dict.fromkeys([*columns, rank, key])),
+        mart.where(F.col(rank) <= start + n).select(*dict.fromkeys([*columns, rank, key])),
         [F.col(rank).asc_nulls_last(), F.col(key).asc()],
         "position", 1,
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.sinks.target import Target
+from tallyhouse.tables import save_counted
 
 
 def conform_columnar(df: DataFrame) -> DataFrame:
@@ -32,12 +33,14 @@ def conform_columnar(df: DataFrame) -> DataFrame:
     return df.select(cols)
 
 
-def write_columnar(df: DataFrame, key: Sequence[str], target: Target) -> None:
-    """Recreate the target table with the conformed rows, stored in key order."""
+def write_columnar(df: DataFrame, key: Sequence[str], target: Target) -> int:
+    """Recreate the target table with the conformed rows, stored in key order; returns their number.
+
+    A store whose tables declare their sort key takes it from an option such as
+    ``createTableOptions="ENGINE = MergeTree() ORDER BY ({key})"``, where ``{key}`` becomes the
+    key columns.
+    """
     laid = conform_columnar(df).repartitionByRange(*key).sortWithinPartitions(*key)
-    writer = laid.write.mode("overwrite").format(target.format).options(**target.options)
-    if target.is_files:
-        writer.save(target.path)
-    else:
-        writer.option("createTableOptions", f"ENGINE = MergeTree() ORDER BY ({', '.join(key)})")
-        writer.save()
+    options = {k: v.replace("{key}", ", ".join(key)) for k, v in target.options.items()}
+    return save_counted(laid, lambda writer: writer.mode("overwrite").format(target.format).options(
+        **options).save(target.path))

@@ -6,12 +6,12 @@ generated id is added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sinks.target import Target
+from tallyhouse.tables import save_counted
 
-DOCUMENT_FORMAT = "mongodb"
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
@@ -22,12 +22,15 @@ def documents(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def write_documents(df: DataFrame, target: Target) -> None:
-    """Replace the collection with one document per row."""
-    if target.is_files:
-        df.write.mode("overwrite").options(**_JSON_OPTIONS).json(target.path)
-    else:
-        df.write.format(target.format).options(**target.options).mode("overwrite").save()
+def write_documents(df: DataFrame, target: Target) -> int:
+    """Replace the collection with one document per row; returns their number."""
+    def save(writer: DataFrameWriter) -> None:
+        if target.is_files:
+            writer.mode("overwrite").options(**_JSON_OPTIONS).json(target.path)
+        else:
+            writer.format(target.format).options(**target.options).mode("overwrite").save()
+
+    return save_counted(df, save)
 
 
 def read_documents(spark: SparkSession, target: Target, key: str) -> DataFrame:

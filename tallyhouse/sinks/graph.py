@@ -1,10 +1,10 @@
 """Graph nodes: one labelled node per mart row, merged on its key, no edges.
 
 Merge semantics: a node whose key is written again is updated, never duplicated, and nodes
-of earlier runs whose key is absent stay. The file-backed node store is an append-only log
-of runs; the current graph keeps, per key, the node of the latest run. A rerun of the same
-content therefore changes nothing, and a run that failed mid-way left nothing visible,
-since a Spark write commits its files only when the job succeeds.
+of earlier runs whose key is absent stay. The file-backed node store holds one folder per
+run; the current graph keeps, per key, the node of the latest run. A run that is repeated
+under its own number replaces its folder, so a job stopped after a write and started again
+stores no node twice.
 """
 
 from __future__ import annotations
@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import cast_decimals_to_double
 from tallyhouse.operators import one_row_per_key
 from tallyhouse.sinks.target import Target
-
-GRAPH_FORMAT = "org.neo4j.spark.DataSource"
-_RUN = "__run"
+from tallyhouse.tables import save_counted
 
 
 def node_rows(df: DataFrame, label: str) -> DataFrame:
@@ -29,19 +27,20 @@ def node_rows(df: DataFrame, label: str) -> DataFrame:
     return props.select(F.lit(label).alias("label"), *props.columns)
 
 
-def merge_nodes(df: DataFrame, label: str, key: Sequence[str], target: Target) -> None:
-    """Merge one node per row into the graph on ``key``."""
+def merge_nodes(df: DataFrame, label: str, key: Sequence[str], target: Target, run: int | None = None) -> int:
+    """Merge one node per row into the graph on ``key``; returns the number of nodes written.
+
+    ``run`` numbers the run, later runs higher; by default it is the time.
+    """
     if not target.is_files:
-        (df.transform(cast_decimals_to_double).write.format(target.format)
-         .options(**target.options).mode("overwrite")
-         .option("labels", f":{label}").option("node.keys", ",".join(key)).save())
-        return
-    run = time.time_ns()
-    nodes = node_rows(df, label).withColumn(_RUN, F.lit(run))
-    nodes.write.mode("append").format(target.format).save(f"{target.path.rstrip('/')}/{label}")
+        return save_counted(cast_decimals_to_double(df), lambda writer: writer.format(target.format).options(
+            **target.options).mode("overwrite").option("labels", f":{label}").option(
+            "node.keys", ",".join(key)).save())
+    path = f"{target.path.rstrip('/')}/{label}/run={run or time.time_ns()}"
+    return save_counted(node_rows(df, label), lambda writer: writer.mode("overwrite").format(target.format).save(path))
 
 
 def read_nodes(spark: SparkSession, target: Target, label: str, key: Sequence[str]) -> DataFrame:
     """The current nodes of one label: per key, the node written last."""
     log = spark.read.format(target.format).load(f"{target.path.rstrip('/')}/{label}")
-    return one_row_per_key(log, list(key), [F.col(_RUN).desc()]).drop(_RUN)
+    return one_row_per_key(log, list(key), [F.col("run").desc()]).drop("run")

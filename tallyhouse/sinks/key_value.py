@@ -6,8 +6,9 @@ upserts: keys that left the report are not deleted. Each report's key list is de
 rebuilt in rank order (calendar order for the monthly report).
 
 Hashes are written from the workers: a client factory is called once per partition and
-rows are sent in pipelined batches. Without a client the file-backed store is an
-append-only log read as "latest value per key". Lists are stored as (list, position, key)
+rows are sent in pipelined batches. Without a client the file-backed store holds one folder
+per run, read as "latest value per key"; a run repeated under its own number replaces its
+folder. Lists are stored as (list, position, key)
 rows, partitioned by list, and a rebuild overwrites only the lists it writes.
 """
 
@@ -25,8 +26,6 @@ from tallyhouse.functions import period_id, plain_decimal_text, record_key, stri
 from tallyhouse.operators import add_positions, one_row_per_key
 from tallyhouse.sinks.target import Target
 
-_RUN = "__run"
-
 # Decimal places of the string form of double columns; other doubles are money (2 places).
 DOUBLE_SCALES = {"avg_order_value": 6, "avg_product_price": 6, "avg_rating": 1, "rating": 1}
 
@@ -94,17 +93,22 @@ def write_hashes_with_client(
     hashes.foreachPartition(send)
 
 
-def write_hashes(hashes: DataFrame, target: Target) -> None:
-    """Upsert hashes into the file-backed store (an append-only log of runs)."""
-    hashes.withColumn(_RUN, F.lit(time.time_ns())).write.mode("append").format(target.format).save(
-        target.path
-    )
+def write_hashes(hashes: DataFrame, target: Target, run: int | None = None) -> int:
+    """Upsert hashes into the file-backed store; returns the number of the run.
+
+    ``run`` numbers the run, later runs higher; by default it is the time.
+    """
+    run = run or time.time_ns()
+    hashes.write.mode("overwrite").format(target.format).save(f"{target.path.rstrip('/')}/run={run}")
+    return run
 
 
-def read_hashes(spark: SparkSession, target: Target) -> DataFrame:
-    """The current hashes: per key, the value written last."""
+def read_hashes(spark: SparkSession, target: Target, run: int | None = None) -> DataFrame:
+    """The current hashes: per key, the value written last. With ``run``, those it wrote."""
     log = spark.read.format(target.format).load(target.path)
-    return one_row_per_key(log, ["hash_key"], [F.col(_RUN).desc()]).drop(_RUN)
+    if run is not None:
+        return log.where(F.col("run") == run).drop("run")
+    return one_row_per_key(log, ["hash_key"], [F.col("run").desc()]).drop("run")
 
 
 def index_rows(marts: Mapping[str, DataFrame]) -> DataFrame:

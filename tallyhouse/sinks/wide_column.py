@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.plans.checks import enforce, primary_key_violations
 from tallyhouse.sinks.target import Target
+from tallyhouse.tables import save_counted
 
-WIDE_COLUMN_FORMAT = "org.apache.spark.sql.cassandra"
 
 
 def write_wide_column(
@@ -25,18 +25,19 @@ def write_wide_column(
     target: Target,
     partition_by: Sequence[str] | None = None,
     cluster_by: Sequence[str] = (),
-) -> None:
-    """Empty the table and write ``df``; fails before writing when the key is not a key."""
+) -> int:
+    """Empty the table and write ``df``; fails before writing when the key is not a key.
+
+    Returns the number of rows written.
+    """
     enforce(primary_key_violations(df, list(key)), f"key {list(key)}")
     partition_by = list(partition_by or key)
     if target.is_files:
         laid = df.repartitionByRange(*partition_by, *cluster_by).sortWithinPartitions(
             *partition_by, *cluster_by
         )
-        writer = laid.write.mode("overwrite").format(target.format).options(**target.options)
-        if list(partition_by) != list(key):
-            writer = writer.partitionBy(*partition_by)
-        writer.save(target.path)
-    else:
-        (df.write.format(target.format).options(**target.options)
-         .option("confirm.truncate", "true").mode("overwrite").save())
+        folders = partition_by if partition_by != list(key) else []
+        return save_counted(laid, lambda writer: writer.mode("overwrite").format(target.format).options(
+            **target.options).partitionBy(*folders).save(target.path))
+    return save_counted(df, lambda writer: writer.format(target.format).options(**target.options).option(
+        "confirm.truncate", "true").mode("overwrite").save())

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,12 +47,17 @@ def read_built_star(spark: SparkSession, folder: str) -> Star:
                 store=read("dim_store"), supplier=read("dim_supplier"), date=read("dim_date"))
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write ``df`` as Parquet at ``path`` and return the rows written.
+def save_counted(df: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Write ``df`` as ``save`` says and return the rows written.
 
-    The count is an observed metric of the write job itself, so no second pass over the
-    data or the stored files is needed.
+    The count is an observed metric of the write job itself, so it costs no second pass and
+    needs no way to read the target back.
     """
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    save(df.observe(seen, F.count(F.lit(1)).alias("rows")).write)
     return int(seen.get["rows"])
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write ``df`` as Parquet at ``path`` and return the rows written."""
+    return save_counted(df, lambda writer: writer.mode(mode).parquet(path))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from warehouse_support import data_dir, duck_for, rows_of_spark
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import marts, refresh, star
+from tallyhouse.plans import checks, marts, refresh, star
 from tallyhouse.tables import read_star, read_table
 
 
@@ -83,3 +84,37 @@ def test_refresh_restarts_to_the_same_outputs(spark):
     whole_cols = spark.read.parquet(f"{whole}/sinks/columnar/report_customers_sales")
     resumed_cols = spark.read.parquet(f"{resumed}/sinks/columnar/report_customers_sales")
     assert _same(whole_cols, resumed_cols)
+
+
+def test_refresh_repeats_a_stopped_write_without_copies(spark, monkeypatch):
+    staging = read_table(spark, data_dir("sf0.001"), "pet_sale_staging")
+    out = tempfile.mkdtemp()
+    mark = refresh._mark_done
+
+    def stop_before_marker(spark, root, step, counts):
+        if step in stops:
+            stops.remove(step)
+            raise KeyboardInterrupt(step)
+        mark(spark, root, step, counts)
+
+    stops = ["graph", "key_value"]
+    monkeypatch.setattr(refresh, "_mark_done", stop_before_marker)
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            refresh.refresh_warehouse(spark, staging, out)
+    counts = dict(rows_of_spark(refresh.refresh_warehouse(spark, staging, out)))
+    assert spark.read.parquet(f"{out}/sinks/graph/ReportStoresSales").count() == counts["mart_stores"]
+    marts_rows = sum(n for name, n in counts.items() if name.startswith("mart_"))
+    assert spark.read.parquet(f"{out}/sinks/key_value/hashes").count() == marts_rows
+
+    with pytest.raises(ValueError, match="other input"):
+        refresh.refresh_warehouse(spark, staging.limit(10), out)
+
+
+def test_strict_refresh_stops_again_on_resume(spark):
+    staging = read_table(spark, data_dir("odd"), "pet_sale_staging")
+    out = tempfile.mkdtemp()
+    refresh.refresh_warehouse(spark, staging, out, until="checks")
+    for _ in range(2):
+        with pytest.raises(checks.IntegrityError):
+            refresh.refresh_warehouse(spark, staging, out, strict=True, until="checks")
