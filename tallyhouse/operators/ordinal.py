@@ -37,13 +37,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _sorted_and_tagged(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _sorted_and_tagged(df: DataFrame, order: Sequence[Column], keep: Sequence[str] = ("*",)) -> DataFrame:
     checkpoint_root(df.sparkSession)
-    return (
-        df.orderBy(*order)
-        .withColumn(_SEQ, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    return df.orderBy(*order).select(*keep, F.monotonically_increasing_id().alias(_SEQ)).checkpoint(eager=True)
 
 
 def _with_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
@@ -62,16 +58,22 @@ def _partition() -> Column:
     return F.shiftright(F.col(_SEQ), _PART_BITS)
 
 
-def add_positions(df: DataFrame, order: Sequence[Column], out: str, base: int = 0) -> DataFrame:
-    """Add ``out`` = base + 0-based place of the row in ``order`` (ties in arbitrary order)."""
+def add_positions(
+    df: DataFrame, order: Sequence[Column], out: str, base: int = 0, keep: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Add ``out`` = base + 0-based place of the row in ``order`` (ties in arbitrary order).
+
+    Columns that only the order needs are left out of the stored rows by naming the others in
+    ``keep``.
+    """
     local = F.col(_SEQ).bitwiseAND(F.lit(_LOCAL_MASK))
-    return _with_offsets(_sorted_and_tagged(df, order), F.lit(1)).withColumn(
+    return _with_offsets(_sorted_and_tagged(df, order, keep), F.lit(1)).withColumn(
         out, F.col(_OFFSET) + local + F.lit(base)).drop(_SEQ, _OFFSET)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], out: str, keep: Sequence[str] = ("*",)) -> DataFrame:
     """Dense 1..n numbering of the rows in ``order``, as a bigint column ``out``."""
-    return add_positions(df, order, out, base=1)
+    return add_positions(df, order, out, 1, keep)
 
 
 def add_weighted_offsets(df: DataFrame, order: Sequence[Column], weight: str, out: str) -> DataFrame:

@@ -271,6 +271,10 @@ def snow_dim_store(raw: DataFrame, city: DataFrame, country: DataFrame) -> DataF
     )
 
 
+FACT_SOURCES = ["sale_customer_id", "sale_seller_id", "sale_product_id", "sale_date", "sale_quantity",
+                "sale_total_price", "store_name"]
+
+
 def snow_fact_sales(raw: DataFrame, date: DataFrame, store: DataFrame) -> DataFrame:
     """One row per sale with customer, seller, product and date present; repeats kept.
 
@@ -287,7 +291,7 @@ def snow_fact_sales(raw: DataFrame, date: DataFrame, store: DataFrame) -> DataFr
         _int("id").alias("__id"), *others, F.monotonically_increasing_id().alias("__tie")
     )
     order = nulls_last_key(["__id", *others]) + [F.col("__tie").asc()]
-    numbered = number_rows(tagged, order, "sale_id")
+    numbered = number_rows(tagged, order, "sale_id", FACT_SOURCES)
     dated = numbered.withColumn("full_date", parse_mdy_strict("sale_date", "sale_date")).join(
         date.select("date_id", "full_date"), "full_date", "inner"
     )
@@ -306,6 +310,25 @@ def snow_fact_sales(raw: DataFrame, date: DataFrame, store: DataFrame) -> DataFr
     )
 
 
+# Export columns that hold numbers or dates, with the types they must fit.
+NUMBERS = {
+    "id": INT, "customer_age": T.ShortType(), "product_price": T.DecimalType(10, 2), "product_quantity": INT,
+    "sale_customer_id": INT, "sale_seller_id": INT, "sale_product_id": INT, "sale_quantity": INT,
+    "sale_total_price": T.DecimalType(10, 2), "product_weight": T.DecimalType(38, 18),
+    "product_rating": T.DecimalType(3, 1), "product_reviews": INT,
+}
+DATES = ["sale_date", "product_release_date", "product_expiry_date"]
+
+
+def require_wellformed(raw: DataFrame) -> None:
+    """Fail if any record has a non-blank number or date that can't be read.
+
+    All records are judged, also those that no dimension keeps, in one pass over these columns.
+    """
+    values = [strict_cast(c, dtype, c) for c, dtype in NUMBERS.items()]
+    raw.agg(*map(F.count, values + [parse_mdy_strict(c, c) for c in DATES])).collect()
+
+
 SNOWFLAKE_TABLES = [
     "dim_country", "dim_city", "dim_pet_category", "dim_pet", "dim_product_category",
     "dim_brand", "dim_supplier", "dim_date", "dim_customer", "dim_seller", "dim_product",
@@ -421,18 +444,25 @@ def build_snowflake(
     """Load export CSV files into text staging and write the 13 snowflake tables.
 
     Text staging is landed once as Parquet so that every table reads only its own columns.
-    With ``strict`` the build fails when any declared constraint is violated. Returns one
-    row per table with its stored row count.
+    The build fails on any malformed number or date and, with ``strict``, when a declared
+    constraint is violated. Everything is built and checked in a new folder under the
+    checkpoint folder; only then do the tables replace those in ``out_dir``, so a failed build
+    leaves the earlier tables as they were. Returns one row per table with its row count.
     """
     from tallyhouse.plans import checks
+    from tallyhouse.session import fresh_folder
     from tallyhouse.sources.csv import read_text_staging
 
-    root = out_dir.rstrip("/")
-    read_text_staging(spark, csv_paths).write.mode("overwrite").parquet(f"{root}/staging_text")
+    draft = fresh_folder(spark, "snowflake-draft")
+    read_text_staging(spark, csv_paths).write.parquet(f"{draft}/staging_text")
+    raw = spark.read.parquet(f"{draft}/staging_text")
+    require_wellformed(raw)
     counts: dict[str, int] = {}
-    tables = write_snowflake(spark, spark.read.parquet(f"{root}/staging_text"), root, counts)
+    tables = write_snowflake(spark, raw, draft, counts)
     if strict:
         checks.enforce(snowflake_constraint_report(tables), "snowflake constraints")
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
     return spark.createDataFrame(
         [(n, counts[n]) for n in SNOWFLAKE_TABLES], "table_name string, row_count bigint"
     )

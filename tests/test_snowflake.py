@@ -111,3 +111,17 @@ def test_constraint_report_finds_dangling_reference(spark):
              for r in sn.snowflake_constraint_report(tables, ["dim_country", "dim_city"]).collect()}
     assert rules[("dim_city", "primary_key(city_id)")] == 2
     assert rules[("dim_city", "references(country_id->dim_country)")] == 1
+
+
+def test_failed_build_leaves_earlier_tables(spark, tmp_path):
+    sale = {"id": "1", "sale_customer_id": "1", "sale_seller_id": "1", "sale_product_id": "1", "sale_date": "3/7/2022",
+            "sale_quantity": "2", "sale_total_price": "5.00", "product_price": "2.50"}
+    out = str(tmp_path / "out")
+    _raw(spark, [sale]).write.csv(str(tmp_path / "good"), header=True)
+    assert dict(rows_of_spark(sn.build_snowflake(spark, str(tmp_path / "good"), out)))["fact_sales"] == 1
+    # The second record loses to the first in every dimension; its price is still judged.
+    for n, bad in enumerate([{"product_price": "abc"}, {"product_release_date": "2/30/2021"}, {"sale_quantity": None}]):
+        _raw(spark, [sale, {**sale, "id": "2", **bad}]).write.csv(str(tmp_path / f"bad{n}"), header=True)
+        with pytest.raises(Exception, match="does not fit|not a month|constraints"):
+            sn.build_snowflake(spark, str(tmp_path / f"bad{n}"), out)
+        assert spark.read.parquet(f"{out}/fact_sales").count() == 1
