@@ -3,6 +3,8 @@
 from tallyhouse.operators.ordinal import (
     add_positions,
     add_weighted_offsets,
+    count_before,
+    join_by_value,
     materialize,
     number_rows,
     rank_by,
@@ -10,5 +12,6 @@ from tallyhouse.operators.ordinal import (
 from tallyhouse.operators.survivor import one_row_per_key
 
 __all__ = [
-    "add_positions", "add_weighted_offsets", "materialize", "number_rows", "one_row_per_key", "rank_by",
+    "add_positions", "add_weighted_offsets", "count_before", "join_by_value", "materialize", "number_rows",
+    "one_row_per_key", "rank_by",
 ]

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint_root
+from tallyhouse.session import checkpoint_root, fresh_folder
 
 _SEQ, _PART, _OFFSET = "__seq", "__part", "__offset"
 _PART_BITS = 33
@@ -88,16 +88,29 @@ def add_weighted_offsets(df: DataFrame, order: Sequence[Column], weight: str, ou
     return tagged.withColumn(out, F.col(_OFFSET) + running).drop(_SEQ, _OFFSET)
 
 
+def join_by_value(df: DataFrame, by: str, lookup: DataFrame) -> DataFrame:
+    """Join ``lookup``, which holds one row per value of its column ``by``, to the rows of ``df``.
+
+    NULL equals NULL. The lookup is written to the shared folder and read back, so that the
+    planner knows its true size: a small one is broadcast, and the rows of ``df`` are then not
+    shuffled by a column that may hold few distinct values.
+    """
+    path = fresh_folder(df.sparkSession, "lookup")
+    lookup.withColumnRenamed(by, "__value").write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return df.join(stored, df[by].eqNullSafe(stored["__value"]), "inner").drop("__value")
+
+
+def count_before(df: DataFrame, measure: str, order: Column, out: str) -> DataFrame:
+    """Add ``out`` = the number of rows whose ``measure`` comes strictly earlier in ``order``."""
+    counts = df.groupBy(measure).agg(F.count(F.lit(1)).alias("__n"))
+    return join_by_value(df, measure, add_weighted_offsets(counts, [order], "__n", out).select(measure, out))
+
+
 def rank_by(df: DataFrame, measure: str, out: str, descending: bool = True) -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``measure`` is strictly better; NULLs rank last.
 
     Equal values share a rank and leave a gap after them, as SQL ``rank()`` does.
     """
-    counts = df.groupBy(measure).agg(F.count(F.lit(1)).alias("__n"))
-    order = [F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()]
-    before = add_weighted_offsets(counts, order, "__n", "__before")
-    ranks = before.select(
-        F.col(measure).alias("__value"), (F.col("__before") + 1).cast("int").alias(out)
-    )
-    joined = df.join(ranks, df[measure].eqNullSafe(ranks["__value"]), "inner")
-    return joined.drop("__value")
+    order = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
+    return count_before(df, measure, order, out).withColumn(out, (F.col(out) + 1).cast("int"))

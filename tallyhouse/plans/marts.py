@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import materialize, rank_by
+from tallyhouse.operators import join_by_value, materialize, rank_by
 from tallyhouse.tables import Star, read_star
 
 
@@ -28,8 +28,7 @@ def average(total: str, priced: str) -> F.Column:
 
 
 def _join_group_total(df: DataFrame, by: str, measure: F.Column, name: str) -> DataFrame:
-    totals = df.groupBy(by).agg(measure.alias(name)).withColumnRenamed(by, "__by")
-    return df.join(totals, df[by].eqNullSafe(totals["__by"]), "inner").drop("__by")
+    return join_by_value(df, by, df.groupBy(by).agg(measure.alias(name)))
 
 
 def product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
@@ -45,8 +44,11 @@ def product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def mart_products(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per product: units, revenue, its category's revenue and a rank by units."""
-    base = materialize(product_sales(fact, product))
-    with_category = _join_group_total(base, "category", F.sum("revenue"), "category_revenue")
+    return _ranked_by_units(materialize(product_sales(fact, product)))
+
+
+def _ranked_by_units(sold: DataFrame) -> DataFrame:
+    with_category = _join_group_total(sold, "category", F.sum("revenue"), "category_revenue")
     ranked = rank_by(with_category, "units", "sales_rank")
     return ranked.select(
         F.col("product_id").cast("bigint").alias("product_id"),
@@ -63,8 +65,11 @@ def mart_products(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def mart_product_quality(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per sold product: rating, reviews, units and revenue, ranked by rating."""
-    ranked = rank_by(materialize(product_sales(fact, product)), "rating", "quality_rank")
-    return ranked.select(
+    return _ranked_by_rating(materialize(product_sales(fact, product)))
+
+
+def _ranked_by_rating(sold: DataFrame) -> DataFrame:
+    return rank_by(sold, "rating", "quality_rank").select(
         F.col("product_id").cast("bigint").alias("product_id"),
         F.col("name").alias("product_name"),
         "category",
@@ -180,14 +185,15 @@ def mart_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
 
 
 def build_marts(star: Star) -> dict[str, DataFrame]:
-    """The six marts keyed by their report table names."""
+    """The six marts keyed by their report table names; the two of products share one aggregate."""
+    sold = materialize(product_sales(star.fact, star.product))
     return {
-        "report_products_sales": mart_products(star.fact, star.product),
+        "report_products_sales": _ranked_by_units(sold),
         "report_customers_sales": mart_customers(star.fact, star.customer),
         "report_time_sales": mart_time(star.fact, star.date),
         "report_stores_sales": mart_stores(star.fact, star.store),
         "report_suppliers_sales": mart_suppliers(star.fact, star.supplier, star.product),
-        "report_product_quality": mart_product_quality(star.fact, star.product),
+        "report_product_quality": _ranked_by_rating(sold),
     }
 
 

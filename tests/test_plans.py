@@ -51,6 +51,18 @@ def test_no_python_and_no_single_task_exchange_of_rows(spark):
         assert _single_task_exchanges_carry_only_partials(plan), name
 
 
+def test_group_totals_do_not_shuffle_entities_by_group(spark):
+    s = read_star(spark, data_dir("sf0.01"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # A low limit stands for entity tables too large to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        assert "hashpartitioning(coalesce(country" not in _plan(marts.mart_customers(s.fact, s.customer))
+        assert "hashpartitioning(coalesce(category" not in _plan(marts.mart_products(s.fact, s.product))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_fact_scan_reads_only_needed_columns(spark):
     s = read_star(spark, data_dir("sf0.01"))
     plan = _plan(marts.order_totals(s.fact, ["customer_id"]))
