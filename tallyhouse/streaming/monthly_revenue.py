@@ -42,7 +42,7 @@ def start_monthly_revenue(
     schema: T.StructType,
     result_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream Parquet staging files under ``source`` into running totals at ``result_path``."""
