@@ -61,9 +61,13 @@ def tile_coverage(item: np.ndarray, text: np.ndarray, min_tile: int = MIN_TILE)
         places: dict[int, list[int]] = {}
         for at, run in zip(*(x.tolist() for x in free_runs(text, free_text, longest))):
             places.setdefault(run, []).append(at)
+        # A place that was passed over is taken for good, so each list is walked only once.
+        left = {run: iter(starts) for run, starts in places.items()}
         for at, run in zip(at_item.tolist(), in_item.tolist()):
-            for there in places.get(run, ()):
-                if free_item[at:at + longest].all() and free_text[there:there + longest].all():
+            if not free_item[at:at + longest].all():
+                continue
+            for there in left.get(run, ()):
+                if free_text[there:there + longest].all():
                     free_item[at:at + longest] = free_text[there:there + longest] = False
                     tiles += 1
                     break
@@ -71,9 +75,10 @@ def tile_coverage(item: np.ndarray, text: np.ndarray, min_tile: int = MIN_TILE)
 
 
 def _word_runs(table: DataFrame, keep: np.ndarray | None) -> DataFrame:
-    """(id, text_key, words, runs): hashed words and the distinct hashes of their runs.
+    """(id, text_key, words, runs): hashed words and the hashes of their runs.
 
-    With ``keep``, a bitmap of run hashes, other runs are left out, and rows without any.
+    With ``keep``, a bitmap of run hashes, other runs are left out, and rows without any; runs
+    that a text repeats are then listed once.
     """
     shared = None if keep is None else table.sparkSession.sparkContext.broadcast(keep)
 
@@ -91,11 +96,13 @@ def _word_runs(table: DataFrame, keep: np.ndarray | None) -> DataFrame:
                 first = first_of_row(rows, len(block.offsets))
                 chosen, start = np.unique(row, return_index=True)
                 parts = np.split(found, start[1:]) if len(chosen) else []
+                if shared is not None:
+                    parts = [np.unique(p) for p in parts]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(pa.array(chosen + block.first)),
                      batch.column("text_key").take(pa.array(chosen + block.first)),
                      pa.array([words[first[r]:first[r + 1]].tobytes() for r in chosen], pa.binary()),
-                     pa.array([np.unique(p).view(np.int64) for p in parts], pa.list_(pa.int64()))],
+                     pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64()))],
                     names=["id", "text_key", "words", "runs"])
 
     return table.mapInArrow(runs, "id long, text_key long, words binary, runs array<long>")
@@ -113,18 +120,21 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, min_coverage: float = M
 
     items = stored(_word_runs(lower_texts(items, "item_id").distinct(), None).select(
         F.col("id").alias("item_id"), F.col("words").alias("item"), F.col("runs").alias("item_runs")))
-    item_runs = items.select("item_id", F.octet_length("item").alias("size"), F.explode("item_runs").alias("run"))
+    item_runs = items.select("item_id", F.octet_length("item").alias("size"), F.explode("item_runs").alias("run")
+                             ).groupBy("item_id", "size", "run").agg(F.count("run").alias("times"))
     cells = item_runs.select(F.col("run").bitwiseAND(FILTER_BITS - 1).cast("int").alias("cell")).distinct()
     keep = np.zeros(FILTER_BITS // 8, np.uint8)
     for cell, in cells.toLocalIterator():
         keep[cell >> 3] |= 1 << (cell & 7)
 
     found = stored(_word_runs(lower_texts(docs, "doc_id"), keep))
-    # A run covers at most MIN_TILE words, so fewer shared runs than this can't reach the threshold.
-    needed = F.col("size") / 8 * min_coverage / MIN_TILE
+    # Each place of a shared run covers at most MIN_TILE words of the item, also where the item
+    # repeats the run; pairs that can't reach the threshold even so are left out.
+    reachable = F.sum("times") * MIN_TILE / (F.col("size") / 8)
     pairs = (found.select("id", "text_key", F.explode("runs").alias("run")).join(item_runs, "run")
-             .groupBy("id", "text_key", "item_id", "size").agg(F.count_distinct("run").alias("shared"))
-             .where(F.col("shared") >= needed).select("id", "text_key", "item_id"))
+             .groupBy("id", "text_key", "item_id", "size", "run").agg(F.max("times").alias("times"))
+             .groupBy("id", "text_key", "item_id", "size").agg(reachable.alias("reachable"))
+             .where(F.col("reachable") >= min_coverage).select("id", "text_key", "item_id"))
     compared = pairs.join(found.select("id", "text_key", "words").distinct(), ["id", "text_key"]).join(
         items.select("item_id", "item"), "item_id").select("id", "text_key", "item_id", "item", "words")
 

@@ -115,3 +115,13 @@ def test_benchmark_passages_are_found_even_reordered(spark):
     assert got == {0: (7, 30, 1), 1: (7, 30, 2), 6: (7, 30, 1)}
     kept = decontaminate.keep_uncontaminated(docs, items)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
+
+
+def test_benchmark_items_that_repeat_a_line_are_found(spark):
+    line = "row row row your boat gently down the stream"
+    item = " ".join((line.split() * 12)[:100])
+    docs = frame(spark, [item, f"Before it. {item} After it.", line])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontaminate.benchmark_overlap(docs, items).collect()
+    assert sorted((r.doc_id, r.covered_words, r.tiles) for r in got) == [(0, 100, 1), (1, 100, 1)]
+    assert [r.doc_id for r in decontaminate.keep_uncontaminated(docs, items).collect()] == [2]
