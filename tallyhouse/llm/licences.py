@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import read_documents
 
-# Known licence sentences by identifier, in plain spelling; they are normalised like texts.
+# Known licence sentences by identifier, in plain spelling; they are normalised like texts. Each
+# is one piece of a text cut at SENTENCE_END, so it ends at the first colon or semicolon.
 SENTENCES = {
     "apache2-short": ["Licensed under the Apache License, Version 2.0"],
     "apache2-compliance": [
@@ -41,12 +42,14 @@ SENTENCES = {
     "gpl3-short": [
         "This work is licensed under the GNU General Public License, version 3",
         "Licensed under the GNU General Public License, version 3"],
-    "gpl-free": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-        "the License, or (at your option) any later version"],
+    "gpl-free": ["This program is free software:"],
+    "gpl3-later": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version"],
     "gpl-warranty": [
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"],
+    "gpl-fitness": [
         "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE"],
     "bsd-conditions": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -70,8 +73,8 @@ RULES = [
     ("Apache-2.0", "reference", ["apache2-short"]),
     ("MIT", "text", ["mit-grant", "mit-notice"]),
     ("MIT", "reference", ["mit-short"]),
-    ("GPL-3.0-or-later", "notice", ["gpl-free", "gpl-warranty"]),
-    ("GPL-3.0-or-later", "notice", ["gpl-free"]),
+    ("GPL-3.0-or-later", "notice", ["gpl-free", "gpl3-later", "gpl-warranty", "gpl-fitness"]),
+    ("GPL-3.0-or-later", "notice", ["gpl3-later"]),
     ("GPL-3.0-only", "reference", ["gpl3-short"]),
     ("BSD-3-Clause", "text", ["bsd-conditions", "bsd-endorse"]),
     ("BSD-2-Clause", "text", ["bsd-conditions"]),

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import decontaminate, licences, packing, quality_neighbours, quality_rules, token_counts
@@ -125,3 +126,35 @@ def test_benchmark_items_that_repeat_a_line_are_found(spark):
     got = decontaminate.benchmark_overlap(docs, items).collect()
     assert sorted((r.doc_id, r.covered_words, r.tiles) for r in got) == [(0, 100, 1), (1, 100, 1)]
     assert [r.doc_id for r in decontaminate.keep_uncontaminated(docs, items).collect()] == [2]
+
+
+# Notices as their licences publish them, with made-up holders.
+GNU_NOTICE = """Copyright (C) 2020 Some Holder
+
+This {0} is free software{1} you can redistribute it and/or modify
+it under the terms of the GNU {2} Public License as published by
+the Free Software Foundation{3} either version {4} of the License, or
+(at your option) any later version.
+
+This {0} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {2} Public License for more details.
+"""
+
+
+def stated(spark, texts):
+    found = licences.find_licences(frame(spark, texts)).collect()
+    return sorted((r.doc_id, r.licence, r.kind, r.occurrences) for r in found)
+
+
+def test_gpl_notice(spark):
+    notice = GNU_NOTICE.format("program", ":", "General", ",", 3)
+    assert stated(spark, [notice, notice.replace("\n", "\n# ")]) == [
+        (0, "GPL-3.0-or-later", "notice", 1), (1, "GPL-3.0-or-later", "notice", 1)]
+
+
+def test_known_sentences_are_single_pieces(spark):
+    texts = [(text,) for known in licences.SENTENCES.values() for text in known]
+    pieces = spark.createDataFrame(texts, "text string").select("text", F.split("text", licences.SENTENCE_END).alias("p"))
+    assert pieces.where(F.size("p") > 1).collect() == []
