@@ -20,7 +20,10 @@ from tallyhouse.llm.documents import read_documents
 # Known licence sentences by identifier, in plain spelling; they are normalised like texts. Each
 # is one piece of a text cut at SENTENCE_END, so it ends at the first colon or semicolon.
 SENTENCES = {
-    "apache2-short": ["Licensed under the Apache License, Version 2.0"],
+    "apache2-short": [
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\");",
+        "The ASF licenses this file to You under the Apache License, Version 2.0 (the \"License\");"],
     "apache2-compliance": [
         "you may not use this file except in compliance with the License"],
     "apache2-copy": ["You may obtain a copy of the License at"],
@@ -85,9 +88,10 @@ RULES = [
     ("proprietary", "reference", ["reserved"]),
 ]
 
-# A sentence ends at a closing mark or semicolon before white space, or at a blank line or line
-# break after one of these; a single line break inside a sentence is white space.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
+# A sentence ends at a closing mark, colon or semicolon before white space, or at a line without
+# letters and digits, such as a blank line of a comment; a single line break inside a sentence is
+# white space.
+SENTENCE_END = r"(?<=[.!?;:])\s+|\n[^\p{L}\p{N}]*\n"
 LINE_END = r"\n+"
 
 

@@ -94,7 +94,8 @@ def test_licences(spark):
     texts = ["Text.\nReleased under the MIT License.\nMore text", "All rights  reserved.\nall rights reserved",
              "Licensed under the Apache License, Version 2.0.\nOther", notice, None, "", "The MIT licence is short."]
     got = {(r.doc_id, r.licence): r.occurrences for r in licences.find_licences(frame(spark, texts)).collect()}
-    assert got == {(0, "MIT"): 1, (1, "proprietary"): 2, (2, "Apache-2.0"): 1} | {k: v for k, v in got.items() if k[0] == 3}
+    assert got == {(0, "MIT"): 1, (1, "proprietary"): 2, (2, "Apache-2.0"): 1, (3, "Apache-2.0"): 1}
+    assert stated(spark, [notice]) == [(0, "Apache-2.0", "notice", 1)]
 
 
 def test_rules_prefer_the_longer_notice(spark):
@@ -158,3 +159,22 @@ def test_known_sentences_are_single_pieces(spark):
     texts = [(text,) for known in licences.SENTENCES.values() for text in known]
     pieces = spark.createDataFrame(texts, "text string").select("text", F.split("text", licences.SENTENCE_END).alias("p"))
     assert pieces.where(F.size("p") > 1).collect() == []
+
+
+def test_apache_header_in_a_comment(spark):
+    header = """/*
+ * Copyright 2020 Some Holder
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ */"""
+    found = licences.find_licences(frame(spark, [header])).collect()
+    assert [(r.licence, r.kind, r.occurrences, r.sentences) for r in found] == [
+        ("Apache-2.0", "notice", 1, ["apache2-short", "apache2-compliance", "apache2-copy", "apache2-as-is"])]
