@@ -94,6 +94,10 @@ RULES = [
 SENTENCE_END = r"(?<=[.!?;:])\s+|\n[^\p{L}\p{N}]*\n"
 LINE_END = r"\n+"
 
+# Every licence statement holds one of these; words may be parted by whatever normalising drops.
+LICENCE_WORDS = "licen[sc]|permission|redistribut|" + "|".join(
+    words.replace(" ", r"[^\p{L}\p{N}]+") for words in ("free software", "rights reserved", "public domain"))
+
 
 def normalised(sentence: Column) -> Column:
     """Lower case words and version numbers, separated by single spaces."""
@@ -118,7 +122,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     # Texts are cut both at sentence ends and at line ends: licence lines often lack a full stop,
     # and long licence sentences are often wrapped. A sentence found both ways counts once.
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").where(
-        F.lower("text").rlike("licen[sc]|permission|redistribut|free software|rights reserved|public domain"))
+        F.lower("text").rlike(LICENCE_WORDS))
     cut = texts.select("doc_id", "row", F.posexplode(F.split("text", SENTENCE_END)).alias("at", "part"))
     lines = cut.select("doc_id", "row", "at", F.posexplode(F.split("part", LINE_END)).alias("line", "part"))
     pieces = cut.select("doc_id", "row", "at", F.lit(-1).alias("line"), "part").unionByName(

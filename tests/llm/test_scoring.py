@@ -178,3 +178,8 @@ def test_apache_header_in_a_comment(spark):
     found = licences.find_licences(frame(spark, [header])).collect()
     assert [(r.licence, r.kind, r.occurrences, r.sentences) for r in found] == [
         ("Apache-2.0", "notice", 1, ["apache2-short", "apache2-compliance", "apache2-copy", "apache2-as-is"])]
+
+
+def test_wrapped_notice_alone_in_its_text(spark):
+    texts = ["All rights\nreserved.", "All rights  reserved.", "# All rights\n# reserved.", "All rights are reserved."]
+    assert stated(spark, texts) == [(i, "proprietary", "reference", 1) for i in range(3)]
