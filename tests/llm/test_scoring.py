@@ -183,3 +183,49 @@ def test_apache_header_in_a_comment(spark):
 def test_wrapped_notice_alone_in_its_text(spark):
     texts = ["All rights\nreserved.", "All rights  reserved.", "# All rights\n# reserved.", "All rights are reserved."]
     assert stated(spark, texts) == [(i, "proprietary", "reference", 1) for i in range(3)]
+
+
+def test_published_notices(spark):
+    conditions = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+                  "provided that the following conditions are met:\n\n1. Redistributions of source code must retain "
+                  "the above copyright notice.\n")
+    endorse = ("3. Neither the name of {} nor the names of its\n   contributors may be used to endorse or promote "
+               "products derived from\n   this software without specific prior written permission.\n")
+    permission = ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without "
+                  "fee is hereby granted")
+    notices = {
+        GNU_NOTICE.format("program", ";", "General", ";", 2): "GPL-2.0-or-later",
+        GNU_NOTICE.format("library", ";", "Lesser General", ";", 2.1): "LGPL-2.1-or-later",
+        GNU_NOTICE.format("library", ":", "Lesser General", ",", 3): "LGPL-3.0-or-later",
+        GNU_NOTICE.format("program", ":", "Affero General", ",", 3): "AGPL-3.0-or-later",
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+        "Public License version 2 as\npublished by the Free Software Foundation.": "GPL-2.0-only",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was "
+        "not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        permission + ", provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        permission + ",\nprovided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        permission + ".": "0BSD",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        conditions: "BSD-2-Clause",
+        conditions + endorse.format("the copyright holder"): "BSD-3-Clause",
+        conditions + endorse.format("Some Holder Inc."): "BSD-3-Clause",
+        conditions + endorse.format("the University of Somewhere"): "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0\nInternational License.": "CC-BY-SA-4.0",
+        "This project is licensed under the MIT License - see the LICENSE.md file for details": "MIT",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+    }
+    assert [(i, name, n) for i, name, _, n in stated(spark, list(notices))] == [
+        (i, name, 1) for i, name in enumerate(notices.values())]
+
+
+def test_known_sentences_have_one_meaning(spark):
+    known = licences.known_sentences(spark)
+    assert known.groupBy("sentence").count().where("count > 1").collect() == []
+    ids = {name for _, _, names in licences.RULES for name in names}
+    assert ids <= set(licences.SENTENCES)
+
+
+def test_repeated_lines_without_full_stops_are_counted(spark):
+    assert stated(spark, ["All rights reserved\nAll rights reserved"]) == [(0, "proprietary", "reference", 2)]
