@@ -7,16 +7,16 @@ and ``r`` of its parts, the cut scores ``a * a / (l * r)`` in millionths, and th
 candidate goes if one more word before or after it is there in half of its places or more.
 
 Tasks index shards of about ``SHARD_WORDS`` words (``word_index``), list each shard's phrases with
-their counts, and Spark adds the counts up. As no part of a frequent phrase is rarer than the phrase,
-three passes keep rare phrases, which are nearly all, out of the shuffles:
+their counts, and Spark adds the counts up. Nearly all phrases are rare, and no part of a frequent
+phrase is rarer than the phrase, so three passes keep the rare ones out of the shuffles:
 
 1. Words are counted.
-2. Pairs of frequent words are counted by a hash, so never too low.
-3. Texts are cut between words that don't form a frequent pair, and what is left is indexed
-   and counted exactly.
+2. Phrases of frequent words are counted by a hash, so never too low. Hashes and counts travel
+   in sorted, packed arrays.
+3. Phrases that may be frequent are counted exactly.
 
 What is frequent reaches the tasks as a bitmap of at most ``MOST_BITS`` bits. On a corpus that fills it,
-more rare phrases are counted; the result is the same.
+more rare phrases are counted exactly; the result is the same.
 
 NULL texts count as empty, a NULL language as ``und``. Repeated rows count like any others. An empty
 table gives an empty result; other columns than ``text`` and ``lang`` are not read.
@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import blocks
+from tallyhouse.llm.blocks import blocks, mix, packed, unpacked
 from tallyhouse.llm.documents import read_documents, stored
 from tallyhouse.llm.word_index import phrases
 
@@ -42,10 +42,14 @@ LEAST = 10
 HELD_PERCENT = 50
 TOP = 2000
 SHARD_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 21
 MOST_BITS = 1 << 28
+HASH_BITS = 48
+RANK_SHARES = 64
 
+# Lower case, and one mark for all that ends a piece.
 _CUTS = b".,;:!?\n\v\f\r"
-_LETTERS = bytes.maketrans(bytes(range(65, 91)) + _CUTS, bytes(range(97, 123)) + b"\n" * len(_CUTS))
+_LETTERS = bytes.maketrans(bytes(range(65, 91)) + _CUTS, bytes(range(97, 123)) + b"." * len(_CUTS))
 
 
 def word_hash(word: bytes) -> int:
@@ -53,12 +57,16 @@ def word_hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, 42)
 
 
-def pair_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a ^ ((b << np.uint64(1)) | (b >> np.uint64(63)))
+def phrase_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of ``HASH_BITS`` bits for each row of word hashes."""
+    total = words[:, 0]
+    for word in words.T[1:]:
+        total = mix(total) ^ word
+    return mix(total) >> np.uint64(64 - HASH_BITS)
 
 
 class Bitmap:
-    """Hashes of frequent words or pairs; true for all of them and for few others."""
+    """Hashes of frequent words or phrases; true for all of them and for few others."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
@@ -86,41 +94,41 @@ def bitmap(frequent: DataFrame, value: Column) -> Bitmap:
     return Bitmap(bits)
 
 
+class Numbers(dict[bytes, int]):
+    """Numbers of a language's words in order of appearance; rare words get 0."""
+
+    def __init__(self, lang: str, frequent: Bitmap | None):
+        super().__init__({b".": 0})
+        self.end, self.frequent, self.words = b"\n" + lang.encode(), frequent, [b""]
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = 0
+        if self.frequent is None or word_hash(word + self.end) in self.frequent:
+            self[word] = len(self.words)
+            self.words.append(word)
+        return self[word]
+
+
 class Shard:
     """Word numbers of the texts of one language, 0 between pieces, and the words themselves."""
 
     def __init__(self, lang: str, frequent: Bitmap | None):
-        self.lang, self.frequent = lang, frequent
-        self.numbers: dict[bytes, int] = {}
-        self.words: list[bytes] = [b""]
+        self.lang, self.numbers = lang, Numbers(lang, frequent)
+        self.words = self.numbers.words
         self.texts: list[np.ndarray] = []
         self.size = 0
 
-    def number(self, word: bytes) -> int:
-        """The word's number, or 0 if the language has it rarely."""
-        if self.frequent is None or word_hash(word + b"\n" + self.lang.encode()) in self.frequent:
-            self.words.append(word)
-            self.numbers[word] = len(self.words) - 1
-        else:
-            self.numbers[word] = 0
-        return self.numbers[word]
-
     def add(self, text: bytes) -> None:
-        known, number, found = self.numbers.get, self.number, []
-        for piece in text.translate(_LETTERS).split(b"\n"):
-            for word in piece.split():
-                n = known(word)
-                found.append(number(word) if n is None else n)
-            found.append(0)
-        self.texts.append(np.array(found, np.int32))
-        self.size += len(found)
+        words = text.translate(_LETTERS).replace(b".", b" . ").split()
+        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
+        self.texts.append(np.zeros(1, np.int32))
+        self.size += len(words) + 1
 
     def text(self) -> np.ndarray:
         return np.concatenate(self.texts)
 
     def hashes(self) -> np.ndarray:
-        end = b"\n" + self.lang.encode()
-        return np.array([word_hash(w + end) for w in self.words], np.uint64)
+        return np.array([word_hash(w + self.numbers.end) for w in self.words], np.uint64)
 
 
 def shard_counts(docs: DataFrame, count: Callable[[Shard], Iterator[pa.RecordBatch]], schema: str,
@@ -135,7 +143,9 @@ def shard_counts(docs: DataFrame, count: Callable[[Shard], Iterator[pa.RecordBat
             langs = batch.column("lang").to_pylist()
             for block in blocks(batch.column("text")):
                 for lang, text in zip(langs[block.first:block.last], block.texts()):
-                    shard = shards.setdefault(lang, Shard(lang, words and words.value))
+                    if lang not in shards:
+                        shards[lang] = Shard(lang, words and words.value)
+                    shard = shards[lang]
                     before = shard.size
                     shard.add(text)
                     waiting += shard.size - before
@@ -169,38 +179,59 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def frequent_pairs(docs: DataFrame, words: Bitmap, least: int) -> Bitmap:
-    """The pairs of frequent words that may occur ``least`` times."""
+def frequent_phrases(docs: DataFrame, words: Bitmap, longest: int, least: int, buckets: int) -> Bitmap:
+    """The phrases of 2 to ``longest`` frequent words that may occur ``least`` times."""
+    width = -(-(1 << HASH_BITS) // buckets)
 
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        _, (pairs, n) = phrases(shard.text(), 2)
         hashes = shard.hashes()
-        values = pair_hashes(hashes[pairs[:, 0]], hashes[pairs[:, 1]]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(n, pa.int64())], names=["pair", "n"])
-
-    counts = shard_counts(docs, count, "pair long, n long", words)
-    return bitmap(stored(counts.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair")),
-                  F.col("pair"))
-
-
-def phrase_counts(docs: DataFrame, words: Bitmap, pairs: Bitmap, longest: int) -> DataFrame:
-    """(lang, phrase, n) of the phrases of 2 to ``longest`` words that hold frequent pairs only."""
-    frequent = docs.sparkSession.sparkContext.broadcast(pairs)
+        for found, n in list(phrases(shard.text(), longest))[1:]:
+            values = phrase_hashes(hashes[found])
+            order = np.argsort(values)
+            values, n = values[order].astype(np.int64), n[order]
+            bucket, first = np.unique(values // width, return_index=True)
+            parts = list(zip(np.split(values, first[1:]), np.split(n, first[1:]))) if len(bucket) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket, pa.int64()),
+                 pa.array([packed(np.diff(v, prepend=0)) for v, _ in parts], pa.binary()),
+                 pa.array([packed(c.astype(np.int32)) for _, c in parts], pa.binary())],
+                names=["bucket", "steps", "n"])
+
+    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [(np.cumsum(unpacked(steps.as_py(), "i8")), unpacked(n.as_py(), "i4"))
+                for batch in batches for steps, n in zip(batch.column("steps"), batch.column("n"))]
+        values, n = (np.concatenate(c) for c in zip(*rows))
+        order = np.argsort(values)
+        values = values[order]
+        first = np.flatnonzero(np.diff(values, prepend=-1))
+        often = np.add.reduceat(n[order].astype(np.int64), first) >= least
+        yield pa.RecordBatch.from_arrays([pa.array(values[first[often]])], names=["phrase"])
+
+    often = (shard_counts(docs, count, "bucket long, steps binary, n binary", words)
+             .groupBy("bucket").applyInArrow(add, "phrase long"))
+    return bitmap(stored(often), F.col("phrase"))
+
+
+def phrase_counts(docs: DataFrame, words: Bitmap, often: Bitmap, longest: int) -> DataFrame:
+    """(lang, phrase, n) of the phrases of 2 to ``longest`` words that ``often`` holds."""
+    frequent = docs.sparkSession.sparkContext.broadcast(often)
 
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
         text, hashes = shard.text(), shard.hashes()
         bound = np.zeros(len(text), bool)
         bound[:-1] = (text[:-1] > 0) & (text[1:] > 0)
         at = np.flatnonzero(bound)
-        bound[at] = frequent.value.has(pair_hashes(hashes[text[at]], hashes[text[at + 1]]))
-        # A separator follows every word that isn't bound to the next one.
+        bound[at] = frequent.value.has(phrase_hashes(hashes[np.column_stack([text[at], text[at + 1]])]))
+        # A separator follows every word that forms no frequent pair with the next one.
         text = np.insert(text, np.flatnonzero(~bound) + 1, 0)
         text = text[(text > 0) | (np.roll(text, 1) > 0)]
-        names = pa.array(shard.words, pa.binary())
         if not len(text):
             return
+        names = pa.array(shard.words, pa.binary())
         for found, n in list(phrases(text, longest))[1:]:
-            yield _rows(shard, pc.binary_join_element_wise(*(names.take(pa.array(c)) for c in found.T), b" "), n)
+            chosen = frequent.value.has(phrase_hashes(hashes[found]))
+            parts = (names.take(pa.array(c)) for c in found[chosen].T)
+            yield _rows(shard, pc.binary_join_element_wise(*parts, b" "), n[chosen])
 
     return _summed(shard_counts(docs, count, "lang string, phrase string, n long", words))
 
@@ -212,7 +243,9 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     total = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     words = counted.where(F.col("n") >= least)
     word_map = bitmap(words, F.xxhash64(F.concat_ws("\n", "phrase", "lang")))
-    longer = phrase_counts(docs, word_map, frequent_pairs(docs, word_map, least), longest)
+    buckets = max(1, -(-(total.agg(F.sum("total")).first()[0] or 0) // BUCKET_WORDS))
+    often = frequent_phrases(docs, word_map, longest, least, buckets)
+    longer = phrase_counts(docs, word_map, often, longest)
     frequent = stored(words.unionByName(longer.where(F.col("n") >= least)).withColumn("words", F.split("phrase", " ")))
 
     size = F.size("words")
@@ -238,8 +271,13 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     held = extended.groupBy("lang", "phrase").agg(F.max("n").alias("held"))
     free = scored.join(held, ["lang", "phrase"], "left").where(
         F.col("held").isNull() | (F.col("held") * 100 < F.col("a") * HELD_PERCENT))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    return free.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(total, "lang").select(
+    # The best of each share first, so that no language is ranked whole in one task.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANK_SHARES))
+    order = (F.desc("cut.score"), F.desc("a"), "phrase")
+    for group in (["lang", share], ["lang"]):
+        free = free.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(
+            F.col("rank") <= top)
+    return free.join(total, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r",
         F.col("total").alias("n"), "cut.score")
 

@@ -135,19 +135,20 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     """
     whole = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *(
         F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text"))).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"))
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
                 pairs = [(t["role"], t["text"]) for t in row["turns"]]
+                numbers = {t["turn"] for t in row["turns"]} - {None}
+                gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
                 marks, initials = faults(pairs), [role[:1] for role, _ in pairs]
                 illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
                 edits, cost = cheapest_edits(initials, marks)
                 counts = {mark: marks.count(mark) for mark in ("blank", "duplicate", "truncated")}
-                rows.append({"conv_id": row["conv_id"], "gaps": row["gaps"], **counts, "illegal": illegal,
+                rows.append({"conv_id": row["conv_id"], "gaps": gaps, **counts, "illegal": illegal,
                              "cost": cost, "audit": edits,
                              "repaired": [{"role": r, "text": t} for r, t in edited(pairs, edits)]})
             yield pa.RecordBatch.from_pylist(rows, schema=result)

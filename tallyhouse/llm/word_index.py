@@ -21,9 +21,14 @@ class Direction:
     """One reading direction of the text."""
 
     def __init__(self, text: np.ndarray, longest: int):
-        rows = np.arange(len(text))
-        for ahead in reversed(range(longest)):
-            rows = rows[np.argsort(np.roll(text, -ahead)[rows], kind="stable")]
+        rows, size = np.arange(len(text)), int(text.max()) + 1
+        # As many words at a time as one sort key can hold.
+        width = 63 // size.bit_length()
+        for begin in reversed(range(0, longest, width)):
+            key = np.zeros(len(text), np.int64)
+            for ahead in range(begin, min(begin + width, longest)):
+                key = key * size + np.roll(text, -ahead)
+            rows = rows[np.argsort(key[rows], kind="stable")]
         self.before = np.roll(text, 1)[rows]
         self.row_before = np.empty(len(text), np.int64)
         self.row_before[np.argsort(self.before, kind="stable")] = np.arange(len(text))
