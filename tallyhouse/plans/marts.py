@@ -31,12 +31,40 @@ def _join_group_total(df: DataFrame, by: str, measure: F.Column, name: str) -> D
     return join_by_value(df, by, df.groupBy(by).agg(measure.alias(name)))
 
 
+# Sale totals that the marts are made of, by name and key.
+TOTALS = {
+    "product": ["product_id"],
+    "customer": ["customer_id"],
+    "day": ["date_id"],
+    "store": ["store_id"],
+    "supplier": ["supplier_id", "product_id"],
+}
+
+
+def sale_totals(fact: DataFrame, name: str) -> DataFrame:
+    """The totals of ``TOTALS`` called ``name``: units, decimal revenue, orders and priced orders."""
+    return fact.groupBy(*TOTALS[name]).agg(
+        F.sum("quantity").alias("units"),
+        F.sum("total_price").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count("total_price").alias("priced"),
+    )
+
+
+def add_totals(totals: DataFrame, more: DataFrame, name: str) -> DataFrame:
+    """Two sets of the same totals added up."""
+    sums = [F.sum(c).cast(t).alias(c) for c, t in (
+        ("units", "bigint"), ("revenue", "decimal(38,2)"), ("orders", "bigint"), ("priced", "bigint"))]
+    return totals.unionByName(more).groupBy(*TOTALS[name]).agg(*sums)
+
+
 def product_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per sold product: units and decimal revenue, with the product's own columns."""
-    per_product = fact.groupBy("product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")
-    )
-    return per_product.join(
+    return _described_products(sale_totals(fact, "product"), product)
+
+
+def _described_products(totals: DataFrame, product: DataFrame) -> DataFrame:
+    return totals.select("product_id", "units", "revenue").join(
         product.select("product_id", "name", "category", "price", "rating", "reviews"),
         "product_id", "inner",
     )
@@ -92,7 +120,11 @@ def order_totals(fact: DataFrame, key: list[str]) -> DataFrame:
 
 def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Per buying customer: spend, orders, average order, buyers in the country, spend rank."""
-    per_customer = materialize(order_totals(fact, ["customer_id"]).join(
+    return _customers(order_totals(fact, ["customer_id"]), customer)
+
+
+def _customers(totals: DataFrame, customer: DataFrame) -> DataFrame:
+    per_customer = materialize(totals.join(
         customer.select("customer_id", "first_name", "last_name", "country"), "customer_id", "inner"
     ))
     with_country = _join_group_total(per_customer, "country", F.count(F.lit(1)), "in_country")
@@ -110,7 +142,10 @@ def mart_customers(fact: DataFrame, customer: DataFrame) -> DataFrame:
 
 def monthly_totals(fact: DataFrame, date: DataFrame, period: tuple[str, str] = ("year", "month")) -> DataFrame:
     """Per calendar period with sales (year and month by default): revenue, orders, priced orders."""
-    per_day = order_totals(fact, ["date_id"])
+    return _by_period(order_totals(fact, ["date_id"]), date, period)
+
+
+def _by_period(per_day: DataFrame, date: DataFrame, period: tuple[str, str] = ("year", "month")) -> DataFrame:
     dated = per_day.join(date.select("date_id", *period), "date_id", "inner")
     return dated.groupBy(*period).agg(
         F.sum("revenue").alias("revenue"),
@@ -121,7 +156,11 @@ def monthly_totals(fact: DataFrame, date: DataFrame, period: tuple[str, str] = (
 
 def mart_time(fact: DataFrame, date: DataFrame) -> DataFrame:
     """Per calendar month with sales: revenue, orders and average order, in calendar order."""
-    return monthly_totals(fact, date).select(
+    return _months(monthly_totals(fact, date))
+
+
+def _months(totals: DataFrame) -> DataFrame:
+    return totals.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
         F.col("revenue").cast("double").alias("total_revenue"),
@@ -132,14 +171,22 @@ def mart_time(fact: DataFrame, date: DataFrame) -> DataFrame:
 
 def store_sales(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Per store with sales: decimal revenue and orders, with the store's location."""
-    return order_totals(fact, ["store_id"]).join(
+    return _located_stores(order_totals(fact, ["store_id"]), store)
+
+
+def _located_stores(totals: DataFrame, store: DataFrame) -> DataFrame:
+    return totals.join(
         store.select("store_id", "store_name", "store_city", "store_country"), "store_id", "inner"
     )
 
 
 def mart_stores(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Per store with sales: location, revenue, orders, average order and revenue rank."""
-    ranked = rank_by(materialize(store_sales(fact, store)), "revenue", "store_rank")
+    return _ranked_stores(store_sales(fact, store))
+
+
+def _ranked_stores(sales: DataFrame) -> DataFrame:
+    ranked = rank_by(materialize(sales), "revenue", "store_rank")
     return ranked.select(
         F.col("store_id").cast("bigint").alias("store_id"),
         "store_name", "store_city", "store_country",
@@ -159,6 +206,10 @@ def supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
     pairs = fact.groupBy("supplier_id", "product_id").agg(
         F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
+    return _priced_suppliers(pairs, supplier, product)
+
+
+def _priced_suppliers(pairs: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
     priced = pairs.join(product.select("product_id", "price"), "product_id", "inner")
     per_supplier = priced.groupBy("supplier_id").agg(
         F.sum("revenue").alias("revenue"),
@@ -173,7 +224,11 @@ def supplier_sales(fact: DataFrame, supplier: DataFrame, product: DataFrame) ->
 
 def mart_suppliers(fact: DataFrame, supplier: DataFrame, product: DataFrame) -> DataFrame:
     """Per supplier: revenue, orders, sale-weighted average product price and revenue rank."""
-    ranked = rank_by(materialize(supplier_sales(fact, supplier, product)), "revenue", "supplier_rank")
+    return _ranked_suppliers(supplier_sales(fact, supplier, product))
+
+
+def _ranked_suppliers(sales: DataFrame) -> DataFrame:
+    ranked = rank_by(materialize(sales), "revenue", "supplier_rank")
     return ranked.select(
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
         "supplier_name", "supplier_country",
@@ -197,6 +252,20 @@ def build_marts(star: Star) -> dict[str, DataFrame]:
     }
 
 
+def marts_from_totals(totals: dict[str, DataFrame], star: Star) -> dict[str, DataFrame]:
+    """The same six marts from stored ``TOTALS``, without the sales themselves."""
+    sold = materialize(_described_products(totals["product"], star.product))
+    return {
+        "report_products_sales": _ranked_by_units(sold),
+        "report_customers_sales": _customers(totals["customer"], star.customer),
+        "report_time_sales": _months(_by_period(totals["day"], star.date)),
+        "report_stores_sales": _ranked_stores(_located_stores(totals["store"], star.store)),
+        "report_suppliers_sales": _ranked_suppliers(
+            _priced_suppliers(totals["supplier"], star.supplier, star.product)),
+        "report_product_quality": _ranked_by_rating(sold),
+    }
+
+
 # Jobs over a warehouse folder holding the star tables.
 
 def mart_products_job(spark: SparkSession, folder: str) -> DataFrame:
