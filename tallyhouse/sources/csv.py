@@ -6,9 +6,9 @@ string; quotes inside a field are doubled and a quoted field may span lines. Spa
 keeps these four cases apart with ``multiLine`` on, ``"`` as the escape and a NULL marker
 that never occurs in the data (so that only a truly empty unquoted field becomes NULL).
 
-Records that span lines make a file unsplittable, so parallelism is one task per file;
-exports arrive as many files, and ``multi_line=False`` allows splitting when a source is
-known to keep every record on one line.
+Spark reads a file with records that span lines in one task, which suits exports of many files.
+``large_files=True`` has each file read by many tasks (``csv_ranges``), and ``multi_line=False`` does so
+at less cost when a source is known to keep every record on one line.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import strict_cast
 from tallyhouse.schemas import EXPORT_COLUMNS, column_type, text_staging_schema
+from tallyhouse.sources.csv_ranges import read_records
 
 # Marker for NULL that never occurs in an export; unquoted empty fields still read as NULL.
 _NEVER = "\u0001"
@@ -40,9 +41,13 @@ def csv_options(multi_line: bool = True) -> dict[str, str]:
     }
 
 
-def read_text_staging(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_text_staging(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True,
+                      large_files: bool = False) -> DataFrame:
     """All export files as text staging: 50 string columns, headers skipped."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if large_files:
+        fields = F.from_csv("record", text_staging_schema().simpleString()[len("struct<"):-1].replace(":", " "), csv_options())
+        return read_records(spark, paths).select(fields.alias("row")).select("row.*")
     return spark.read.schema(text_staging_schema()).options(**csv_options(multi_line)).csv(paths)
 
 
@@ -61,9 +66,10 @@ def type_staging(text: DataFrame) -> DataFrame:
     return text.select(out)
 
 
-def read_typed_staging(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
+def read_typed_staging(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True,
+                       large_files: bool = False) -> DataFrame:
     """All export files as typed staging, validating every numeric field."""
-    return type_staging(read_text_staging(spark, paths, multi_line))
+    return type_staging(read_text_staging(spark, paths, multi_line, large_files))
 
 
 def append_staging(df: DataFrame, target: str) -> None:
