@@ -13,11 +13,13 @@ empty texts become a piece of one token. Repeated rows are packed like any other
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from tallyhouse.llm.vocabulary import SPLIT, default_vocabulary, read_vocabulary
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 20_000
 END_ID = 0
-SEARCH_STEPS = 20_000
+LONG_BLANKS = 100_000
 
 
 @lru_cache(maxsize=2)
@@ -44,6 +46,19 @@ def encoding(path: str) -> tiktoken.Encoding:
                              special_tokens=vocabulary.special)
 
 
+# White space that the encoder's expression knows; Python's also has four separators.
+_BLANKS = re.compile(r"[^\S\x1c-\x1f]++")
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text. The last blank of a run belongs to the next word; the encoder finds it by
+    going back from the end of the run, which very long runs don't allow, so texts are cut there."""
+    runs = _BLANKS.finditer(text) if len(text) > LONG_BLANKS else ()
+    cuts = [run.end() - 1 for run in runs if run.end() - run.start() > LONG_BLANKS and run.end() < len(text)]
+    parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    return np.concatenate([encoder.encode_to_numpy(part, allowed_special="all") for part in parts])
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32) of every document."""
 
@@ -53,7 +68,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
             doc_ids, rows = batch.column("doc_id").to_pylist(), []
             for block in blocks(batch.column("text")):
                 for doc_id, text in zip(doc_ids[block.first:block.last], block.texts()):
-                    ids = np.append(encoder.encode_to_numpy(text.decode(), allowed_special="all"), END_ID)
+                    ids = np.append(token_ids(encoder, text.decode()), END_ID)
                     ids = ids.astype("<u4")
                     cuts = [0, *range((len(ids) - 1) % size + 1, len(ids) + 1, size)]
                     rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
@@ -91,57 +106,82 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def _better_exchange(full: list[int], spare: list[int], lengths: list[int],
-                     room: int) -> tuple[list[int], list[int]] | None:
-    """What to take out of the fuller bin and put in from the emptier one, or None.
-
-    The tokens gained must fit the fuller bin's ``room``. Any gain of the fuller bin raises the
-    sum of squared fills; the largest one is returned.
-    """
-    incoming = sorted([(lengths[i], [i]) for i in spare] + [
-        (lengths[i] + lengths[j], [i, j]) for k, i in enumerate(spare) for j in spare[:k]],
-        key=lambda x: x[0])
-    sizes = [x[0] for x in incoming]
+class OpenBins:
+    """Bins with room left, looked up by the lengths of their documents."""
+
+    def __init__(self, bins: list[list[int]], lengths: list[int], size: int):
+        self.bins, self.lengths, self.size = bins, lengths, size
+        self.changes = [0] * len(bins)
+        self.holders: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+        # The most room among bins that hold a document of each length; 0 stands for none.
+        self.room = np.full(size + 1, -1)
+
+    def put_in(self, b: int) -> None:
+        room = self.size - sum(self.lengths[i] for i in self.bins[b])
+        for length in {0, *(self.lengths[i] for i in self.bins[b])} if room else ():
+            heappush(self.holders[length], (-room, b, self.changes[b]))
+            self.room[length] = max(self.room[length], room)
+
+    def take_out(self, b: int) -> None:
+        self.changes[b] += 1
+        for length in {0, *(self.lengths[i] for i in self.bins[b])}:
+            holders = self.holders[length]
+            while holders and self.changes[holders[0][1]] != holders[0][2]:
+                heappop(holders)
+            self.room[length] = -holders[0][0] if holders else -1
+
+    def partner(self, length: int) -> tuple[int, int] | None:
+        """The shortest document (or 0, none) whose bin has room for ``length`` in its place, and the
+        bin. Only documents shorter than ``length`` count."""
+        fits = np.flatnonzero(np.arange(length) + self.room[:length] >= length)
+        return (int(fits[0]), self.holders[int(fits[0])][0][1]) if len(fits) else None
+
+
+def _best_exchange(bin_: list[int], lengths: list[int], others: OpenBins) -> tuple[list[int], int, int] | None:
+    """One or two documents of a bin, the length that they replace elsewhere, and where."""
+    by_length: dict[int, list[int]] = defaultdict(list)
+    for i in bin_:
+        by_length[lengths[i]].append(i)
+    values = sorted(by_length)
+    sets = [by_length[a][:1] for a in values] + [
+        [by_length[a][0], by_length[b][-1]] for k, a in enumerate(values) for b in values[k:]
+        if a != b or len(by_length[a]) > 1]
     best, found = 0, None
-    for out in ([], *([i] for i in full)):
-        leaving = sum(lengths[i] for i in out)
-        at = bisect_left(sizes, leaving + room + 1) - 1
-        if at >= 0 and sizes[at] - leaving > best:
-            best, found = sizes[at] - leaving, (out, incoming[at][1])
+    for put in sets:
+        total = sum(lengths[i] for i in put)
+        partner = others.partner(total) if best < total <= others.size else None
+        if partner and total - partner[0] > best:
+            best, found = total - partner[0], (put, *partner)
     return found
 
 
 def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
     """Empty the least filled bins into the others by moves and exchanges.
 
-    Stops at the fewest bins that the total length allows, when no exchange helps, or after
-    ``SEARCH_STEPS`` comparisons of two bins.
+    Every exchange fills a fuller bin further, so the sum of squared fills rises. Stops at the fewest
+    bins that the total length allows, or when no exchange helps.
     """
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    least, steps = -(-sum(fill) // size), 0
-
-    def exchange() -> bool:
-        """Make the first exchange found, out of the emptiest bins into the fullest."""
-        nonlocal steps
-        open_bins = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=fill.__getitem__)
-        for at, low in enumerate(open_bins):
-            for high in reversed(open_bins[at + 1:]):
-                steps += 1
-                if steps > SEARCH_STEPS:
-                    return False
-                found = _better_exchange(bins[high], bins[low], lengths, size - fill[high])
-                if found:
-                    out, put = found
-                    bins[high] = [i for i in bins[high] if i not in out] + put
-                    bins[low] = [i for i in bins[low] if i not in put] + out
-                    gain = sum(lengths[i] for i in put) - sum(lengths[i] for i in out)
-                    fill[high] += gain
-                    fill[low] -= gain
-                    return True
-        return False
-
-    while sum(map(bool, bins)) > least and exchange():
-        pass
+    least, fill = -(-sum(lengths) // size), [sum(lengths[i] for i in b) for b in bins]
+    used, changed = sum(map(bool, bins)), True
+    while changed and used > least:
+        changed, others = False, OpenBins(bins, lengths, size)
+        order = sorted((b for b in range(len(bins)) if 0 < fill[b] < size), key=fill.__getitem__)
+        for b in order:
+            others.put_in(b)
+        for low in order:
+            others.take_out(low)
+            while bins[low] and (found := _best_exchange(bins[low], lengths, others)):
+                put, length, high = found
+                others.take_out(high)
+                out = next(([i] for i in bins[high] if lengths[i] == length), [])
+                bins[high] = [i for i in bins[high] if i not in out] + put
+                bins[low] = [i for i in bins[low] if i not in put] + out
+                others.put_in(high)
+                changed = True
+            used -= not bins[low]
+            if used <= least:
+                break
+        fill = [sum(lengths[i] for i in b) for b in bins]
     return [b for b in bins if b]
 
 

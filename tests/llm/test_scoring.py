@@ -53,6 +53,46 @@ def test_packing_gives_every_token_once(spark, ids):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+@pytest.mark.parametrize("text", [
+    "a" + " " * 2_000_000 + "b", "\n" * 2_000_000 + "x", " x" + "\t" * 2_000_000,
+    ("a" + " " * 150_000) * 3 + "\x1c" + "\u3000" * 120_000 + "é"])
+def test_very_long_blanks_give_the_ids_of_the_library(text):
+    library = Tokenizer.from_file(default_vocabulary())
+    ids = packing.token_ids(packing.encoding(default_vocabulary()), text)
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def fewest_bins(lengths: list[int], size: int) -> int:
+    """By trying every place for every document, longest first."""
+    best = len(lengths)
+
+    def place(rest: list[int], rooms: list[int]) -> None:
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if not rest:
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= rest[0]}:
+            left = list(rooms)
+            left[left.index(room)] -= rest[0]
+            place(rest[1:], left)
+        place(rest[1:], [*rooms, size - rest[0]])
+
+    place(sorted(lengths, reverse=True), [])
+    return best
+
+
+def test_search_is_close_to_the_fewest_bins_for_half_full_documents():
+    pick, over = random.Random(6), []
+    for _ in range(150):
+        lengths = [pick.randint(20, 70) for _ in range(9)]
+        bins = packing.improve(packing.best_fit(lengths, 100), lengths, 100)
+        assert sorted(sum(bins, [])) == list(range(9)) and max(sum(lengths[i] for i in b) for b in bins) <= 100
+        over.append(len(bins) - fewest_bins(lengths, 100))
+    assert max(over) <= 1 and sum(over) <= 8
+
+
 def test_local_search_empties_bins():
     lengths = [6, 4, 3, 3, 2, 2]
     bins = packing.improve([[0, 2], [1, 3, 4], [5]], lengths, 10)
