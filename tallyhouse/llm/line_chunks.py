@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import read_documents, text_key
 
+
 def line_chunks(text: Column) -> Column:
     """The text as an array of chunks, each some whole lines; joined by line breaks they give
     the text again."""
@@ -45,17 +46,28 @@ def _cut(lines: Column, h: Column, n: Column) -> Column:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, places): chunks that occur earlier in the corpus, by place."""
-    chunks = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", text_key().alias("text_key"), F.posexplode(line_chunks(F.col("text"))).alias("at", "chunk")
-    ).where(F.instr("chunk", "\n") > 0).withColumn("hash", F.xxhash64("chunk"))
+    """(doc_id, text_key, places): chunks that occur earlier in the corpus, by place in order."""
+    # Cut and summed up before the chunks become rows, so that no row carries the whole text.
+    cut = docs.where(F.col("doc_id").isNotNull()).select(
+        "doc_id", text_key().alias("text_key"), line_chunks(F.col("text")).alias("chunks"))
+    chunks = (cut.select("doc_id", "text_key", F.posexplode("chunks").alias("at", "chunk"))
+              .where(F.instr("chunk", "\n") > 0).withColumn("hash", F.xxhash64("chunk")))
     order = F.struct("doc_id", "text_key", "at")
     # Repeated by hash: narrow rows, combined before the shuffle.
     twice = chunks.groupBy("hash").agg(F.count("hash").alias("n")).where("n > 1").select("hash")
     suspects = chunks.join(twice, "hash")
     firsts = suspects.groupBy("hash", "chunk").agg(F.min(order).alias("first"))
     return (suspects.join(firsts, ["hash", "chunk"]).where(order != F.col("first"))
-            .groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("places")))
+            .groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("at")).alias("places")))
+
+
+def without_places(chunks: Column, places: Column) -> Column:
+    """The chunks whose place is not among the sorted ``places``, in one pass over both."""
+    steps = F.transform(places, lambda at, i: F.concat(
+        F.array_repeat(F.lit(False), at - F.when(i > 0, F.get(places, i - 1) + 1).otherwise(0)), F.array(F.lit(True))))
+    # Wrapped in an array so that the flags are made once for a text and not for every chunk.
+    return F.flatten(F.transform(F.array(F.flatten(steps)), lambda gone: F.filter(
+        chunks, lambda chunk, i: ~F.coalesce(F.get(gone, i), F.lit(False)))))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -64,7 +76,7 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     places = repeated_chunks(docs).select(F.struct("doc_id", "text_key").alias("key"), "places")
     rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", text_key().alias("text_key")).alias("key"))
     text = F.col("row.text")
-    kept = F.filter(line_chunks(text), lambda chunk, i: ~F.array_contains("places", i))
+    kept = without_places(line_chunks(text), F.col("places"))
     cleaned = F.when(F.col("places").isNull(), text).otherwise(F.array_join(kept, "\n"))
     counts = ("n_chunks", "n_removed_chunks")
     return rows.join(places, "key", "left").select(
