@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.blocks import Block, blocks, mix, packed, unpacked
 
 STRIPE = 1 << 20
+WAITING_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -36,20 +37,28 @@ class RepeatSketch:
 def merged_sketch(docs: DataFrame, keys_of: Callable[[Block], np.ndarray], half: int) -> RepeatSketch:
     """Count the keys that ``keys_of`` finds in every block of ``docs.text``.
 
-    Each partition sends the cells it counted, in stripes; stripes are added up by the
-    executors, and only one bit per cell comes back, ``half / 4`` bytes in all.
+    Tasks send the cells they counted, some millions at a time, in stripes; stripes are added up
+    by the executors, and only one bit per cell comes back, ``half / 4`` bytes in all.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.zeros(0, np.int32)]
+        found, n = [], 0
         for batch in batches:
             for block in blocks(batch.column("text")):
                 found.append(RepeatSketch.cells(keys_of(block), half).ravel().astype(np.int32))
+                n += len(found[-1])
+                if n >= WAITING_CELLS:
+                    yield striped(found)
+                    found, n = [], 0
+        if n:
+            yield striped(found)
+
+    def striped(found: list[np.ndarray]) -> pa.RecordBatch:
         cells, times = np.unique(np.concatenate(found), return_counts=True)
         cells = np.repeat(cells, np.minimum(times, 2)).astype(np.int32)
         stripes, first = np.unique(cells // STRIPE, return_index=True)
-        parts = np.split(cells, first[1:]) if len(cells) else []
-        yield pa.RecordBatch.from_arrays(
+        parts = np.split(cells, first[1:])
+        return pa.RecordBatch.from_arrays(
             [pa.array(stripes, pa.int32()), pa.array([packed(np.diff(p, prepend=np.int32(0))) for p in parts], pa.binary())],
             names=["stripe", "cells"])
 

@@ -12,8 +12,9 @@ the suffix at its anchor, taken together with the few bytes before it.
    a run travel once: the other documents' strings are settled on the spot.
 3. Runs are merged by a loser tree that remembers the prefix each suffix shares with the last
    one out, and compares only bytes behind it.
-4. Where merged suffixes share an anchor gram, their strings are compared, and those that start
-   in an earlier document are marked.
+4. The prefixes that neighbours share in merged order tell which suffixes agree from the anchor
+   on; of those, only the bytes before the anchor are still compared. Strings that start in an
+   earlier document are marked.
 
 The only thing broadcast is the sketch of fixed size (``CELLS / 4`` bytes, 64 MB).
 
@@ -41,7 +42,8 @@ GRAM = 20
 BEFORE = LENGTH - GRAM
 CONTEXT = BEFORE + LENGTH
 CELLS = 1 << 28
-RUN_SUFFIXES = 200_000
+RUN_SUFFIXES = 100_000
+PIECE_BYTES = 1 << 18
 BUCKET_BYTES = 4 << 20
 COMPARE_SUFFIXES = 20_000
 
@@ -54,7 +56,20 @@ MARK = ["doc_id", "text_key", "begin", "end"]
 
 
 def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and gram hashes of all anchors of a block."""
+    """Positions and gram hashes of all anchors of a block. Long texts are searched in overlapping
+    pieces, since anchors depend on nearby bytes only."""
+    at, grams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for begin in range(0, len(block.data), PIECE_BYTES):
+        low, high = max(0, begin - 2 * LENGTH), begin + PIECE_BYTES + 2 * LENGTH
+        data = block.data[low:high]
+        found, gram = _piece_anchors(Block(0, 0, data, np.clip(block.offsets - low, 0, len(data))))
+        own = (found >= begin - low) & (found < begin - low + PIECE_BYTES)
+        at.append(found[own] + low)
+        grams.append(gram[own])
+    return np.concatenate(at), np.concatenate(grams)
+
+
+def _piece_anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
     n = len(block.data)
     if n < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -79,7 +94,7 @@ def suffixes(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[at]
     place = np.arange(CONTEXT)
     around = np.where((place >= BEFORE - before[:, None]) & (place < BEFORE + behind[:, None]), around, 0)
-    return np.column_stack([around[:, SUFFIX_ORDER], before, behind]).astype(np.uint8), row
+    return np.column_stack([around[:, SUFFIX_ORDER], before.astype(np.uint8), behind.astype(np.uint8)]), row
 
 
 def shared_prefix(a: bytes, b: bytes, known: int) -> int:
@@ -151,20 +166,25 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, i
             node //= 2
 
 
-def earlier_strings(stored: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def earlier_strings(stored: np.ndarray, shared: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For each suffix, which strings around its anchor also start in an earlier document.
 
+    The suffixes are in merged order, each with the prefix length ``shared`` with the one before.
     Column ``k`` stands for the string that starts ``k`` bytes before the anchor.
     """
-    n, steps = len(stored), np.arange(BEFORE + 1)
-    texts = np.empty((n, CONTEXT), np.uint8)
-    texts[:, SUFFIX_ORDER] = stored[:, :CONTEXT]
-    starts = (np.arange(n)[:, None] * CONTEXT + BEFORE - steps).ravel()
-    whole = np.flatnonzero(whole_strings(stored).ravel())
-    found = run_hashes(BYTE_VALUES[texts.ravel()], starts[whole], starts[whole] + LENGTH, BYTE_BASE)
-    later = np.zeros(n * len(steps), bool)
-    later[whole] = later_than_first([found], doc_ids[whole // len(steps)])
-    return later.reshape(n, -1)
+    n, whole = len(stored), whole_strings(stored)
+    before = np.ascontiguousarray(stored[:, LENGTH:CONTEXT])
+    order = np.argsort(before.view(f"S{BEFORE}").ravel(), kind="stable")
+    differs = before[order[1:]] != before[order[:-1]]
+    same = np.where(differs.any(axis=1), differs.argmax(axis=1), BEFORE)
+    later, left = np.zeros(whole.shape, bool), np.zeros(n, np.int64)
+    for k in range(BEFORE + 1):
+        # Equal from the anchor on: no shorter prefix in between. Equal before it: likewise there.
+        right = np.cumsum(shared < LENGTH - k)
+        left[order[1:]] = np.cumsum(same < k)
+        rows = np.flatnonzero(whole[:, k])
+        later[rows, k] = later_than_first([right[rows] * n + left[rows]], doc_ids[rows])
+    return later
 
 
 def whole_strings(stored: np.ndarray) -> np.ndarray:
@@ -188,10 +208,10 @@ def sorted_runs(stored: np.ndarray, rows: np.ndarray, grams: np.ndarray,
                 buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
     """(bucket, shared prefixes, rests, rows) of one task's suffixes; a bucket gets all suffixes
     with one anchor gram. Without prefixes the rows are marks that need no merging."""
-    flat = stored.tobytes()
-    texts = [flat[i:i + WIDTH] for i in range(0, len(flat), WIDTH)]
     bucket = (grams % np.uint64(buckets)).astype(np.int64)
-    by_text = np.array(sorted(range(len(texts)), key=texts.__getitem__), np.int64)
+    # The last byte of a stored suffix is never 0, so numpy's strings keep them whole.
+    texts = np.ascontiguousarray(stored).view(f"S{WIDTH}").ravel()
+    by_text = np.argsort(texts, kind="stable")
     order = by_text[np.argsort(bucket[by_text], kind="stable")]
     # Equal suffixes of one run: only the earliest document's go on, the others are settled.
     new = np.ones(len(order), bool)
@@ -204,36 +224,55 @@ def sorted_runs(stored: np.ndarray, rows: np.ndarray, grams: np.ndarray,
         yield int(bucket[settled[0]]), b"", b"", packed(marked(rows[settled], whole_strings(stored[settled])))
     edges = np.flatnonzero(np.diff(bucket[order])) + 1
     for part in np.split(order, edges):
-        yield int(bucket[part[0]]), *front_coded([texts[i] for i in part.tolist()]), packed(rows[part])
+        yield int(bucket[part[0]]), *front_coded(texts[part].tolist()), packed(rows[part])
 
 
 def merged_marks(runs: list[tuple[bytes, bytes, np.ndarray]]) -> Iterator[np.ndarray]:
-    """Merge one bucket's runs and mark strings that start in an earlier document."""
+    """Merge one bucket's runs and mark strings that start in an earlier document.
+
+    Of equal suffixes only the earliest document's wait for the comparison of their anchor gram;
+    later ones are repeated as a whole."""
     if not runs:
         return
     rows = np.concatenate([r for _, _, r in runs])
+    docs = rows[:, 0]
     place = np.cumsum([0, *(len(r) for _, _, r in runs)]).tolist()
-    texts, members, group = [], [], 0
+    waiting, settled, group, least = [], [], 0, 0
+
+    def columns(found: list[tuple[int, int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        members, shared, texts = zip(*found)
+        return rows[list(members)], np.array(shared), np.frombuffer(b"".join(texts), np.uint8).reshape(-1, WIDTH)
 
     def compare() -> np.ndarray:
-        stored = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, WIDTH)
-        return marked(rows[members], earlier_strings(stored, rows[members, 0]))
+        members, shared, stored = columns(waiting)
+        return marked(members, earlier_strings(stored, shared, members[:, 0]))
+
+    def settle() -> np.ndarray:
+        members, _, stored = columns(settled)
+        return marked(members, whole_strings(stored))
 
     for run, shared, text in merge_runs([decoded(a, b) for a, b, _ in runs]):
+        row = place[run]
+        place[run] += 1
+        if shared == WIDTH and docs[row] > least:
+            settled.append((row, shared, text))
+            if len(settled) >= COMPARE_SUFFIXES:
+                yield settle()
+                settled.clear()
+            continue
+        least = docs[row]
         if shared < GRAM:
-            if len(texts) - group == 1:  # nothing else has this anchor gram
-                texts.pop()
-                members.pop()
-            if len(texts) >= COMPARE_SUFFIXES:
+            if len(waiting) - group == 1:  # nothing else has this anchor gram
+                waiting.pop()
+            if len(waiting) >= COMPARE_SUFFIXES:
                 yield compare()
-                texts.clear()
-                members.clear()
-            group = len(texts)
-        texts.append(text)
-        members.append(place[run])
-        place[run] += 1
-    if len(texts) > 1:
+                waiting.clear()
+            group = len(waiting)
+        waiting.append((row, shared, text))
+    if len(waiting) > 1:
         yield compare()
+    if settled:
+        yield settle()
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:

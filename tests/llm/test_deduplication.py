@@ -12,6 +12,7 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import line_chunks, repeated_windows, simhash_tree, suffix_merge
+from tallyhouse.llm.blocks import Block, unpacked
 from tallyhouse.llm.components import component_labels
 
 SCHEMA = "doc_id long, text string, row string, places int"
@@ -73,6 +74,44 @@ def test_repeated_strings_match_brute_force(spark):
     assert ordered(got) == ordered(want)
 
 
+def test_strings_around_a_common_gram_match_brute_force(monkeypatch):
+    """Many suffixes with one anchor gram, few letters around it, compared in several lots."""
+    monkeypatch.setattr(suffix_merge, "COMPARE_SUFFIXES", 50)
+    pick, gram = random.Random(4), "commonpassage" * 2
+    side = lambda: "".join(pick.choice("ab") for _ in range(3)) + "x" * pick.randint(0, 40)
+    rows = [(pick.randint(1, 150), side() + gram + side()[::-1]) for _ in range(400)]
+    data = [t.encode() for _, t in rows]
+    block = Block(0, len(rows), np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    at, grams = suffix_merge.anchors(block)
+    stored, row = suffix_merge.suffixes(block, at)
+    source = np.column_stack([np.array([d for d, _ in rows])[row], row, at - block.offsets[row]])
+    gone, runs = [set() for _ in rows], []
+
+    def mark(marks):
+        for _, r, begin, end in marks.tolist():
+            gone[r] |= set(range(begin, end))
+
+    for part in np.array_split(np.arange(len(at)), 7):
+        for _, shared, rests, found in suffix_merge.sorted_runs(stored[part], source[part], grams[part], 1):
+            found = unpacked(found, "i8")
+            if shared:
+                runs.append((shared, rests, found.reshape(-1, 3)))
+            else:
+                mark(found.reshape(-1, 4))
+    for marks in suffix_merge.merged_marks(runs):
+        mark(marks)
+    assert gone == [g for _, _, g in covered(rows, lambda t: t, 50)] and any(gone)
+
+
+def test_anchors_do_not_depend_on_pieces(monkeypatch):
+    data = np.random.default_rng(2).integers(97, 99, 5000, np.uint8)
+    block = Block(0, 3, data, np.array([0, 700, 730, 5000]))
+    whole = suffix_merge.anchors(block)
+    monkeypatch.setattr(suffix_merge, "PIECE_BYTES", 333)
+    for a, b in zip(suffix_merge.anchors(block), whole):
+        assert a.tolist() == b.tolist()
+
+
 def test_merged_runs_are_sorted_with_true_shared_prefixes():
     pick = np.random.default_rng(1)
     runs = [sorted(bytes(r) for r in pick.integers(0, 2, (n, suffix_merge.WIDTH), np.uint8)) for n in (5, 1, 40, 17, 8)]
@@ -146,6 +185,25 @@ def test_line_chunks_keep_text_whole_and_drop_later_copies(spark):
     assert sum(x.startswith("shared") for x in left) < 12
 
 
+def test_removed_line_chunks_match_a_plain_version(spark):
+    pick = random.Random(8)
+    passages = ["\n".join(f"line {pick.randint(0, 30)}" for _ in range(12)) for _ in range(6)]
+    rows = [(i, "\n".join(pick.choice([*passages, f"own {i}", "", "x"]) for _ in range(pick.randint(1, 12))), "r", 0)
+            for i in range(60)] + [(None, passages[0], "r", 0), (61, None, "r", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    seen, want = set(), []
+    for doc_id, text, chunks in docs.select("doc_id", "text", line_chunks.line_chunks(docs.text)).collect():
+        kept = []
+        for chunk in chunks or []:
+            if doc_id is None or "\n" not in chunk or chunk not in seen:
+                kept.append(chunk)
+            if doc_id is not None:
+                seen.add(chunk)
+        want.append((doc_id, text and "\n".join(kept), len(chunks or []), len(chunks or []) - len(kept)))
+    got = line_chunks.remove_repeated_chunks(docs).select("doc_id", "text", "n_chunks", "n_removed_chunks")
+    assert ordered(got.collect()) == ordered(want) and sum(w[3] for w in want) > 50
+
+
 @pytest.mark.parametrize("operator", [
     repeated_windows.remove_repeated_passages, suffix_merge.remove_repeated_strings,
     simhash_tree.near_duplicates, simhash_tree.keep_one_of_each, line_chunks.remove_repeated_chunks])
