@@ -28,10 +28,13 @@ class Direction:
             key = np.zeros(len(text), np.int64)
             for ahead in range(begin, min(begin + width, longest)):
                 key = key * size + np.roll(text, -ahead)
-            rows = rows[np.argsort(key[rows], kind="stable")]
+            rows = rows[np.argsort(key[rows], kind="stable")] if begin + width < longest else np.argsort(key)
         self.before = np.roll(text, 1)[rows]
         self.row_before = np.empty(len(text), np.int64)
-        self.row_before[np.argsort(self.before, kind="stable")] = np.arange(len(text))
+        # Words and rows in one number sort faster than a stable sort by word.
+        row_bits = len(text).bit_length()
+        by_word = np.sort(self.before.astype(np.int64) << row_bits | np.arange(len(text)))
+        self.row_before[by_word & (1 << row_bits) - 1] = np.arange(len(text))
 
     def extend(self, low: np.ndarray, other: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each interval extended by every word in front of it: the interval it comes from, the
@@ -39,16 +42,18 @@ class Direction:
         origin = np.repeat(np.arange(len(low)), size)
         begin = np.cumsum(size) - size
         rows = np.arange(len(origin)) - begin[origin] + low[origin]
-        words = self.before[rows]
-        order = np.lexsort((words, origin))
-        origin, words, rows = origin[order], words[order], rows[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (words[1:] != words[:-1]) | (origin[1:] != origin[:-1])
-        head = np.flatnonzero(new)
+        bits = int(self.before.max()).bit_length()
+        pairs = origin << bits | self.before[rows]
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        head = np.flatnonzero(np.diff(pairs, prepend=-1))
         count = np.diff(np.append(head, len(order)))
-        head, count = head[words[head] > 0], count[words[head] > 0]
-        came = origin[head]
-        return came, words[head], self.row_before[rows[head]], other[came] + head - begin[came], count
+        # The suffixes that begin with the word are in the order of those behind it.
+        first = np.minimum.reduceat(self.row_before[rows[order]], head) if len(head) else head
+        came, words = pairs[head] >> bits, pairs[head] & (1 << bits) - 1
+        kept = words > 0
+        came, words, head = came[kept], words[kept], head[kept]
+        return came, words, first[kept], other[came] + head - begin[came], count[kept]
 
 
 def phrases(text: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
