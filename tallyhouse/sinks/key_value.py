@@ -5,16 +5,16 @@ with two decimals and averages with six, never in exponent form, and NULL as ''.
 upserts: keys that left the report are not deleted. Each report's key list is deleted and
 rebuilt in rank order (calendar order for the monthly report).
 
-Hashes are written from the workers: a client factory is called once per partition and
-rows are sent in pipelined batches. Without a client the file-backed store holds one folder
-per run, read as "latest value per key"; a run repeated under its own number replaces its
-folder. Lists are stored as (list, position, key)
-rows, partitioned by list, and a rebuild overwrites only the lists it writes.
+Hashes and lists can be sent from the workers to a store: a client factory is called once per
+partition and rows are sent in pipelined batches. Without a client, hashes are kept in a log of runs
+(``run_log``), where a run repeated under its own number replaces its folder, and lists as
+(list, position, key) rows, partitioned by list; a rebuild overwrites only the lists it writes.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions import period_id, plain_decimal_text, record_key, string_fields
-from tallyhouse.operators import add_positions, one_row_per_key
+from tallyhouse.operators import add_positions
+from tallyhouse.sinks import run_log
 from tallyhouse.sinks.target import Target
 
 # Decimal places of the string form of double columns; other doubles are money (2 places).
@@ -99,16 +100,20 @@ def write_hashes(hashes: DataFrame, target: Target, run: int | None = None) -> i
     ``run`` numbers the run, later runs higher; by default it is the time.
     """
     run = run or time.time_ns()
-    hashes.write.mode("overwrite").format(target.format).save(f"{target.path.rstrip('/')}/run={run}")
+    hashes.write.mode("overwrite").format(target.format).save(run_log.run_folder(target.path, run))
     return run
 
 
 def read_hashes(spark: SparkSession, target: Target, run: int | None = None) -> DataFrame:
     """The current hashes: per key, the value written last. With ``run``, those it wrote."""
-    log = spark.read.format(target.format).load(target.path)
     if run is not None:
-        return log.where(F.col("run") == run).drop("run")
-    return one_row_per_key(log, ["hash_key"], [F.col("run").desc()]).drop("run")
+        return spark.read.format(target.format).load(run_log.run_folder(target.path, run))
+    return run_log.read_latest(spark, target.path, target.format, ["hash_key"])
+
+
+def compact_hashes(spark: SparkSession, target: Target) -> None:
+    """Store the current hashes in one place (see ``run_log``)."""
+    run_log.compact(spark, target.path, target.format, ["hash_key"])
 
 
 def index_rows(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -154,6 +159,41 @@ def write_index(index: DataFrame, target: Target, lists: Sequence[str] = tuple(R
      .partitionBy("list_key").format(target.format).save(target.path))
 
 
+def write_index_with_client(
+    index: DataFrame, client_factory: Callable[[], object], lists: Sequence[str] = tuple(REPORTS), batch_size: int = 500
+) -> None:
+    """Rebuild the named lists in a store, sent from the workers in any order.
+
+    The store keeps each list as a sorted set, with positions as scores, so a task that is sent
+    twice changes nothing. Entries go into new sets, which replace the old ones together when all
+    are complete; a list without rows in ``index`` is removed. A key that is in a list twice keeps its
+    first position. ``client_factory`` returns a Redis-protocol client.
+    """
+    draft = uuid.uuid4().hex
+
+    def send(rows):
+        pipe = client_factory().pipeline()
+        pending = 0
+        for row in rows:
+            pipe.zadd(f"{row['list_key']}:{draft}", {row["hash_key"]: row["position"]}, lt=True)
+            pending += 1
+            if pending >= batch_size:
+                pipe.execute()
+                pending = 0
+        if pending:
+            pipe.execute()
+
+    index.foreachPartition(send)
+    client = client_factory()
+    switch = client.pipeline()
+    for name in lists:
+        if client.exists(f"{name}:{draft}"):
+            switch.rename(f"{name}:{draft}", name)
+        else:
+            switch.delete(name)
+    switch.execute()
+
+
 def read_index(spark: SparkSession, target: Target) -> DataFrame:
     return spark.read.format(target.format).load(target.path).where("position >= 0").select(
         "list_key", "position", "hash_key")

@@ -4,7 +4,8 @@ The running totals per (year, month) live in the streaming state store and survi
 restart through the checkpoint. There is no watermark: a row that arrives late, however far
 back its sale date lies, still counts in its own month. The state holds one entry per
 calendar month, so it stays small however long the stream runs. Each micro-batch replaces
-the result table with the complete totals, which makes a redone batch harmless.
+the result table with the complete totals, which makes a redone batch harmless. Where others read
+the result while the stream runs, ``without_gap`` switches from one result to the next at once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions import parse_mdy
+from tallyhouse.sinks.published import read_published, replace_tables
+from tallyhouse.tables import write_counted
+
+TABLE = "monthly_revenue"
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
@@ -44,15 +49,23 @@ def start_monthly_revenue(
     checkpoint_path: str,
     max_files_per_trigger: int = 1000,
     available_now: bool = True,
+    without_gap: bool = False,
 ) -> StreamingQuery:
-    """Stream Parquet staging files under ``source`` into running totals at ``result_path``."""
+    """Stream Parquet staging files under ``source`` into running totals at ``result_path``.
+
+    The result is a plain Parquet folder or, with ``without_gap``, read with ``current_revenue``.
+    """
     sales = (
         spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
         .parquet(source)
     )
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        _result(batch).write.mode("overwrite").parquet(result_path)
+        if without_gap:
+            replace_tables(spark, result_path, lambda target: {
+                TABLE: write_counted(_result(batch), target.child(TABLE).path)})
+        else:
+            _result(batch).write.mode("overwrite").parquet(result_path)
 
     writer = (
         monthly_revenue(sales).writeStream.outputMode("complete")
@@ -61,3 +74,8 @@ def start_monthly_revenue(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def current_revenue(spark: SparkSession, result_path: str) -> DataFrame:
+    """The latest complete result of a stream that was started with ``without_gap``."""
+    return read_published(spark, result_path, TABLE)

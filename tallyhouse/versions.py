@@ -31,7 +31,7 @@ class Version:
                        batches=self.batches + ([batch] if batch else []))
 
 
-def _files(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and a function that makes its paths."""
     make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
@@ -39,7 +39,7 @@ def _files(spark: SparkSession, path: str):
 
 def versions(spark: SparkSession, root: str) -> list[int]:
     """The numbers of all published versions, in order."""
-    files, path = _files(spark, root)
+    files, path = file_system(spark, root)
     folder = path(f"{root}/versions")
     if not files.exists(folder):
         return []
@@ -58,7 +58,7 @@ def load(spark: SparkSession, root: str, number: int | None = None) -> Version:
 
 def publish(spark: SparkSession, root: str, version: Version) -> Version:
     """Make ``version`` the latest. The file gets its name when it is complete."""
-    files, path = _files(spark, root)
+    files, path = file_system(spark, root)
     draft, final = path(f"{root}/versions/_{uuid.uuid4().hex}"), path(f"{root}/versions/{version.number}.json")
     out = files.create(draft, False)
     out.write(json.dumps(asdict(version)).encode())
@@ -80,7 +80,7 @@ def new_folder(root: str) -> str:
 def unused_folders(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
     """Folders under ``root`` that none of the last ``keep`` versions names. They may be deleted
     when no reader of an older version and no writer is at work."""
-    files, path = _files(spark, root)
+    files, path = file_system(spark, root)
     used = {folder for number in versions(spark, root)[-keep:]
             for folders in load(spark, root, number).tables.values() for folder in folders}
     data = path(f"{root}/data")

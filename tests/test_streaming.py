@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from tallyhouse.schemas import EXPORT_COLUMNS, typed_staging_schema
 from tallyhouse.streaming.csv_ingest import start_csv_ingest
-from tallyhouse.streaming.monthly_revenue import start_monthly_revenue
+from tallyhouse.streaming.monthly_revenue import current_revenue, start_monthly_revenue
 
 
 def _staging_rows(spark, rows):
@@ -34,6 +34,11 @@ def test_monthly_revenue_counts_late_rows_across_restart(spark, tmp_path):
     got = {(r["year"], r["month"]): (r["total_revenue"], r["total_orders"]) for r in spark.read.parquet(result).collect()}
     assert got == {(2023, 3): (15.5, 3), (2021, 1): (7.25, 1)}
 
+    switched = str(tmp_path / "switched")
+    start_monthly_revenue(spark, f"{watched}/*/*.parquet", typed_staging_schema(), switched, f"{progress}-2",
+                          max_files_per_trigger=1, without_gap=True).awaitTermination()
+    assert sorted(current_revenue(spark, switched).collect()) == sorted(spark.read.parquet(result).collect())
+
 
 def test_csv_ingest_is_exactly_once_across_restart(spark, tmp_path):
     watched, staging, progress = (str(tmp_path / d) for d in ("in", "staging", "state"))
