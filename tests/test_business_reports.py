@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from warehouse_support import assert_matches_sql, data_dir
 
-from tallyhouse.plans import baskets, customers, reconciliation, seasonality
+from tallyhouse.plans import baskets, cohorts, customers, names, reconciliation, seasonality
+from tallyhouse.schemas import EXPORT_COLUMNS
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
@@ -13,6 +14,8 @@ from tallyhouse.plans import baskets, customers, reconciliation, seasonality
     (baskets.products_bought_together_job, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (customers.customer_segments_job, customers.CUSTOMER_SEGMENTS_SQL),
     (customers.customer_history_job, customers.CUSTOMER_HISTORY_SQL),
+    (cohorts.customer_cohorts_job, cohorts.CUSTOMER_COHORTS_SQL),
+    (names.name_cleanup_job, names.NAME_CLEANUP_SQL),
 ])
 def test_customer_reports(spark, folder_name, job, sql):
     folder = data_dir(folder_name)
@@ -50,3 +53,19 @@ def test_category_seasonality(spark, folder_name):
     folder = data_dir(folder_name)
     assert_matches_sql(seasonality.category_seasonality_job(spark, folder), folder,
                        seasonality.CATEGORY_SEASONALITY_SQL)
+
+
+def test_records_get_standard_names(spark, tmp_path):
+    # Made-up records: one name in several spellings, and fields without a name.
+    spellings = [("Acme", "b"), ("ACME ", None), ("Acme", "B"), (" acme", ""), ("Äcme", "B"), (None, "b ")]
+    blank = dict.fromkeys(EXPORT_COLUMNS)
+    rows = [tuple((blank | {"id": str(i), "store_name": store, "store_city": city, "supplier_city": "B",
+                            "customer_first_name": store}).values()) for i, (store, city) in enumerate(spellings)]
+    records = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in EXPORT_COLUMNS))
+    names.clean_names(spark, records, str(tmp_path))
+    cleaned = spark.read.parquet(f"{tmp_path}/records")
+    assert cleaned.columns == records.columns
+    got = cleaned.orderBy("id").select("store_name", "store_city", "customer_first_name").collect()
+    assert [tuple(r) for r in got] == [
+        ("Acme", "B", "Acme"), ("Acme", None, "ACME "), ("Acme", "B", "Acme"), ("Acme", "", " acme"),
+        ("Äcme", "B", "Äcme"), (None, "B", None)]
