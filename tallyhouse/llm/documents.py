@@ -28,4 +28,4 @@ def stored(df: DataFrame) -> DataFrame:
 def without_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id and text are listed in ``gone`` (doc_id, text_key)."""
     gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key"))
-    return docs.join(gone, (F.col("doc_id") == F.col("_gone_id")) & (text_key() == F.col("_gone_key")), "left_anti")
+    return docs.join(gone, (F.col("doc_id") == gone["_gone_id"]) & (text_key() == gone["_gone_key"]), "left_anti")

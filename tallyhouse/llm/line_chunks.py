@@ -85,6 +85,16 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
         F.coalesce(F.size("places"), F.lit(0)).alias(counts[1]))
 
 
+def keep_new_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated chunks taken out of ``text``; those that this leaves empty go. NULL and
+    empty texts stay, and all other columns pass through, whatever their names."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    emptied = (F.col("n_removed_chunks") > 0) & (F.coalesce(F.length("text"), F.lit(0)) == 0)
+    return cleaned.where(~emptied).select(
+        *(F.col("others").getField(c).alias(c) if c in others else c for c in docs.columns))
+
+
 def line_chunks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier one has."""
     return remove_repeated_chunks(read_documents(spark, folder)).select(

@@ -209,3 +209,16 @@ def test_removed_line_chunks_match_a_plain_version(spark):
     simhash_tree.near_duplicates, simhash_tree.keep_one_of_each, line_chunks.remove_repeated_chunks])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_filters_pass_columns_of_any_name_through(spark):
+    passage = "\n".join(f"line {i} of a passage that two texts share" for i in range(12))
+    docs = spark.createDataFrame(
+        [(1, passage, "a", 1, 7), (2, passage, "b", 2, 8), (3, None, "c", 3, 9), (4, "", "d", 4, None)],
+        "doc_id long, text string, _gone_id string, _gone_key int, n_removed_chunks int")
+    kept = line_chunks.keep_new_lines(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(r)[::2] for r in kept.collect() if r.text) == [(1, "a", 7)]
+    assert {(r.doc_id, r.n_removed_chunks) for r in kept.collect()} == {(1, 7), (3, 9), (4, None)}
+    one_each = simhash_tree.keep_one_of_each(docs)
+    assert {(r.doc_id, r._gone_id) for r in one_each.collect()} == {(1, "a"), (3, "c")}
