@@ -8,7 +8,6 @@ items go, and the rest is packed into sequences.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontaminate, line_chunks, packing, quality_neighbours, simhash_tree
 from tallyhouse.llm.documents import read_documents
@@ -26,9 +25,7 @@ def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of lines that an earlier one has; those left empty go."""
-    cleaned = line_chunks.remove_repeated_chunks(docs)
-    emptied = (F.col("n_removed_chunks") > 0) & (F.length("text") == 0)
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns)
+    return line_chunks.keep_new_lines(docs)
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
