@@ -275,12 +275,45 @@ FACT_SOURCES = ["sale_customer_id", "sale_seller_id", "sale_product_id", "sale_d
                 "sale_total_price", "store_name"]
 
 
+# The first columns of the order of sales. Few sales with the same values here differ in later columns.
+FACT_LEADING = 5
+# Marks of such sales: one bit each, in this many numbers of 64 bits.
+MARK_WORDS = 1 << 20
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the values, which also depends on the places of NULLs."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+
+
+def _without_idle_columns(rows: DataFrame, order: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``rows`` with NULL in the columns that can't change their place in ``order``, except ``keep``.
+
+    Rows that agree in the leading columns need the later ones only if they differ there, which their
+    hashes tell. Such rows are marked by a bit for their leading values. Rows that share a bit by chance
+    only keep columns they could do without, so the marks can have a fixed size.
+    """
+    leading, later = order[:FACT_LEADING], order[FACT_LEADING:]
+    word = F.pmod("__value", F.lit(MARK_WORDS)).alias("__word")
+    bit = F.shiftrightunsigned("__value", 58).cast("int").alias("__bit")
+    hashed = rows.select(_hash(leading).alias("__value"), _hash(later).alias("later"))
+    differing = hashed.groupBy("__value").agg(F.min("later").alias("least"), F.max("later").alias("most"))
+    marks = differing.where("least != most").select(word, bit).groupBy("__word").agg(
+        F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits"))
+    marked = rows.withColumn("__value", _hash(leading)).select("*", word, bit).join(
+        F.broadcast(marks), "__word", "left")
+    needed = F.getbit(F.coalesce("__bits", F.lit(0)), F.col("__bit")) == 1
+    idle = {c: F.when(needed, F.col(c)) for c in later if c not in keep}
+    return marked.withColumns(idle).drop("__value", "__word", "__bit", "__bits")
+
+
 def snow_fact_sales(raw: DataFrame, date: DataFrame, store: DataFrame) -> DataFrame:
     """One row per sale with customer, seller, product and date present; repeats kept.
 
     ``sale_id`` numbers the rows by the integer ``id`` (blanks last) and then the other
     columns in file order, NULLs last. Identical records are told apart by a scan-order tag
-    only so that a heavily repeated record still spreads over several sort ranges.
+    only so that a heavily repeated record still spreads over several sort ranges. Columns that
+    can't change a row's place are left out of the sort.
     """
     rows = raw.where(
         nonblank("sale_customer_id") & nonblank("sale_seller_id")
@@ -291,7 +324,8 @@ def snow_fact_sales(raw: DataFrame, date: DataFrame, store: DataFrame) -> DataFr
         _int("id").alias("__id"), *others, F.monotonically_increasing_id().alias("__tie")
     )
     order = nulls_last_key(["__id", *others]) + [F.col("__tie").asc()]
-    numbered = number_rows(tagged, order, "sale_id", FACT_SOURCES)
+    sortable = _without_idle_columns(tagged, ["__id", *others], FACT_SOURCES)
+    numbered = number_rows(sortable, order, "sale_id", FACT_SOURCES)
     dated = numbered.withColumn("full_date", parse_mdy_strict("sale_date", "sale_date")).join(
         date.select("date_id", "full_date"), "full_date", "inner"
     )

@@ -125,3 +125,27 @@ def test_failed_build_leaves_earlier_tables(spark, tmp_path):
         with pytest.raises(Exception, match="does not fit|not a month|constraints"):
             sn.build_snowflake(spark, str(tmp_path / f"bad{n}"), out)
         assert spark.read.parquet(f"{out}/fact_sales").count() == 1
+
+
+def test_sales_are_ordered_by_whole_records_but_carry_only_what_decides(spark):
+    """Made-up sales: two of one customer differ in their last columns only, the others in the first."""
+    sale = {"sale_customer_id": "1", "sale_seller_id": "1", "sale_product_id": "1", "sale_date": "1/2/2021",
+            "sale_total_price": "1", "product_description": "long text"}
+    raw = _raw(spark, [
+        sale | {"id": "7", "customer_first_name": "Bo", "supplier_city": None, "sale_quantity": "5"},
+        sale | {"id": "7", "customer_first_name": "Bo", "supplier_city": "Oslo", "sale_quantity": "5",
+                "sale_total_price": "1", "supplier_country": "Norway", "store_name": "S"},
+        sale | {"id": "7", "customer_first_name": "Bo", "supplier_city": "Bergen", "sale_quantity": "5"},
+        sale | {"id": "7", "customer_first_name": "Al", "supplier_city": "Rome", "sale_quantity": "6"},
+        sale | {"id": None, "customer_first_name": "Al", "supplier_city": "Rome", "sale_quantity": "8"},
+        sale | {"id": "10", "customer_first_name": "Al", "supplier_city": "Rome", "sale_quantity": "7"},
+        sale | {"id": "10", "customer_first_name": "Al", "supplier_city": "Rome", "sale_quantity": "7"},
+    ])
+    country = sn.snow_dim_country(raw)
+    fact = sn.snow_fact_sales(raw, sn.snow_dim_date(raw), sn.snow_dim_store(raw, sn.snow_dim_city(raw, country), country))
+    found = sorted((r["sale_id"], r["quantity"], r["store_id"]) for r in fact.collect())
+    assert found == [(1, 6, None), (2, 5, 1), (3, 5, None), (4, 5, None), (5, 7, None), (6, 7, None), (7, 8, None)]
+
+    kept = sn._without_idle_columns(raw, raw.columns, sn.FACT_SOURCES).collect()
+    texts = sorted((r["id"] or "", r["customer_first_name"], r["product_description"] or "") for r in kept)
+    assert texts == [("", "Al", ""), ("10", "Al", ""), ("10", "Al", ""), ("7", "Al", ""), *[("7", "Bo", "long text")] * 3]
